@@ -28,3 +28,27 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+from larder.jobs import runs as r
+
+RUN_CASES = [
+    (r.fold_run_events, r.FOLD_RUN_EVENTS_SQL),
+    (r.rejected_run_events, r.REJECTED_RUN_EVENTS_SQL),
+    (r.run_constraint_violations, r.RUN_CONSTRAINT_VIOLATIONS_SQL),
+    (r.find_train_run, r.FIND_TRAIN_RUN_SQL),
+    (r.unfinished_runs, r.UNFINISHED_RUNS_SQL),
+    (r.run_summary, r.RUN_SUMMARY_SQL),
+    (r.silhouette_by_k_rows, r.SILHOUETTE_BY_K_ROWS_SQL),
+    (r.best_k_from_scores, r.BEST_K_FROM_SCORES_SQL),
+    (r.predict_run_lineage, r.PREDICT_RUN_LINEAGE_SQL),
+    (r.usable_train_models, r.USABLE_TRAIN_MODELS_SQL),
+    (r.register_run_requests, r.REGISTER_RUN_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", RUN_CASES, ids=[j.__name__ for j, _ in RUN_CASES])
+def test_run_job_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
