@@ -52,3 +52,33 @@ RUN_CASES = [
 def test_run_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+from larder.jobs import predictions as p
+
+PRED_CASES = [
+    (p.predictions_with_features, p.PREDICTIONS_WITH_FEATURES_SQL),
+    (p.cluster_sizes, p.CLUSTER_SIZES_SQL),
+    (p.cluster_profiles, p.CLUSTER_PROFILES_SQL),
+    (p.prediction_coverage, p.PREDICTION_COVERAGE_SQL),
+    (p.unscored_products, p.UNSCORED_PRODUCTS_SQL),
+    (p.run_label_crosstab, p.RUN_LABEL_CROSSTAB_SQL),
+    (p.unknown_run_batches, p.UNKNOWN_RUN_BATCHES_SQL),
+    (p.already_saved_runs, p.ALREADY_SAVED_RUNS_SQL),
+    (p.parse_batch_rows, p.PARSE_BATCH_ROWS_SQL),
+    (p.duplicate_prediction_codes, p.DUPLICATE_PREDICTION_CODES_SQL),
+    (p.append_prediction_batches, p.APPEND_PREDICTION_BATCHES_SQL),
+    (p.delete_runs_cascade, p.DELETE_RUNS_CASCADE_SQL),
+    (p.export_run_predictions, p.EXPORT_RUN_PREDICTIONS_SQL),
+    (p.complete_features, p.COMPLETE_FEATURES_SQL),
+    (p.first_n_features, p.FIRST_N_FEATURES_SQL),
+    (p.table_row_counts, p.TABLE_ROW_COUNTS_SQL),
+    (p.feature_constraint_violations, p.FEATURE_CONSTRAINT_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", PRED_CASES, ids=[j.__name__ for j, _ in PRED_CASES])
+def test_prediction_job_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
