@@ -82,3 +82,23 @@ PRED_CASES = [
 def test_prediction_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+from larder.jobs import clustering as k
+
+CLUSTER_CASES = [
+    (k.assemble_features, k.ASSEMBLE_FEATURES_SQL),
+    (k.scaler_fit, k.SCALER_FIT_SQL),
+    (k.scaler_transform, k.SCALER_TRANSFORM_SQL),
+    (k.assign_saved_centres, k.ASSIGN_SAVED_CENTRES_SQL),
+    (k.save_and_reload_model, k.SAVE_AND_RELOAD_MODEL_SQL),
+    (k.run_silhouette, k.RUN_SILHOUETTE_SQL),
+    (k.embedding_silhouette, k.EMBEDDING_SILHOUETTE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", CLUSTER_CASES, ids=[j.__name__ for j, _ in CLUSTER_CASES])
+def test_clustering_job_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
