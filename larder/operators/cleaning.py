@@ -59,14 +59,20 @@ def project_features(
 ) -> DataFrame:
     """Select the key and the raw feature columns by header name, rename and type them.
 
-    ``renames`` maps raw header names to stored names (the nutrition preset by default); a raw
-    column missing from ``df`` becomes a null feature.
+    ``renames`` maps raw header names to stored names (the nutrition preset by default). A
+    feature is taken from its raw header name, else from its stored name; a feature under
+    neither name becomes null.
     """
     renames = renames or RAW_RENAMES
     present = set(df.columns)
     out = [F.col(k) for k in keep] + [F.col(key)]
     for raw, name in renames.items():
-        src = F.col(f"`{raw}`") if raw in present else F.lit(None).cast("string")
+        if raw in present:
+            src = F.col(f"`{raw}`")
+        elif name in present:
+            src = F.col(f"`{name}`")
+        else:
+            src = F.lit(None).cast("string")
         out.append(parse_number(src, strict).alias(name))
     return df.select(*out)
 
@@ -130,17 +136,19 @@ def step_name(pos: Column) -> Column:
     return F.element_at(F.array(*[F.lit(s) for s in CLEANING_STEPS]), pos + 1)
 
 
+def funnel_counts(tagged: DataFrame) -> DataFrame:
+    """One row with ``c0`` .. ``c6``: rows remaining after each step."""
+    return tagged.agg(
+        *[F.count_if(F.col("fail_pos") > i).cast("bigint").alias(f"c{i}") for i in range(len(CLEANING_STEPS))]
+    )
+
+
 def funnel(tagged: DataFrame) -> DataFrame:
     """Rows remaining after each step: ``position``, ``step``, ``rows`` (seven rows).
 
     One aggregate over the tagged rows, then a fixed unpivot of the seven counts.
     """
-    counts = tagged.agg(
-        *[
-            F.count_if(F.col("fail_pos") > i).cast("bigint").alias(f"c{i}")
-            for i in range(len(CLEANING_STEPS))
-        ]
-    )
+    counts = funnel_counts(tagged)
     stack = ", ".join(f"{i}, '{s}', c{i}" for i, s in enumerate(CLEANING_STEPS))
     return counts.selectExpr(f"stack({len(CLEANING_STEPS)}, {stack}) as (position, step, rows)").select(
         F.col("position").cast("int"), "step", F.col("rows").cast("bigint")

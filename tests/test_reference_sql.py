@@ -102,3 +102,23 @@ CLUSTER_CASES = [
 def test_clustering_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+from larder.jobs import pipelines as pl
+
+PIPE_CASES = [
+    (pl.sample_budget, pl.SAMPLE_BUDGET_SQL),
+    (pl.hash_sample, pl.HASH_SAMPLE_SQL),
+    (pl.number_products, pl.NUMBER_PRODUCTS_SQL),
+    (pl.preprocess_report, pl.PREPROCESS_REPORT_SQL),
+    (pl.preprocess_dump, pl.PREPROCESS_DUMP_SQL),
+    (pl.predict_by_train_run, pl.PREDICT_BY_TRAIN_RUN_SQL),
+    (pl.predict_request_table, pl.PREDICT_REQUEST_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", PIPE_CASES, ids=[j.__name__ for j, _ in PIPE_CASES])
+def test_pipeline_job_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
