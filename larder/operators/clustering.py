@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -50,20 +51,39 @@ def canonical_centres(centres: Sequence[Sequence[float]]) -> list[list[float]]:
     return sorted([list(map(float, c)) for c in centres])
 
 
-def fit_kmeans(
+def fit_kmeans_model(
     df: DataFrame,
     k: int,
     vec: str = "scaled",
     seed: int = DEFAULT_SEED,
     max_iter: int = 20,
     tol: float = 1e-4,
-) -> list[list[float]]:
-    """Fit K-Means on an array column and return its centres in canonical order."""
+):
+    """Fit K-Means on an array column. Returns the fitted model (on a vector column ``_v``),
+    its centres in canonical order, and the canonical id of each of the model's raw ids."""
     data = df.select(array_to_vector(F.col(vec)).alias("_v"))
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v", distanceMeasure="euclidean"
     ).fit(data)
-    return canonical_centres([c.tolist() for c in model.clusterCenters()])
+    raw = [list(map(float, c.tolist())) for c in model.clusterCenters()]
+    order = sorted(range(len(raw)), key=lambda i: raw[i])
+    canonical = [raw[i] for i in order]
+    raw_to_canonical = [0] * len(raw)
+    for new, old in enumerate(order):
+        raw_to_canonical[old] = new
+    return model, canonical, raw_to_canonical
+
+
+def fit_kmeans(
+    df: DataFrame,
+    k: int,
+    vec: str = "scaled",
+    seed: int = DEFAULT_SEED,
+    max_iter: int = 20,
+    tol: float = 1e-4,
+) -> list[list[float]]:
+    """Fit K-Means on an array column and return its centres in canonical order."""
+    return fit_kmeans_model(df, k, vec, seed, max_iter, tol)[1]
 
 
 def assign(df: DataFrame, centres: Sequence[Sequence[float]], vec: str = "scaled", out: str = "cluster_id") -> DataFrame:
@@ -174,20 +194,20 @@ def sweep_k(
     """
     if k_min < 2 or k_max <= k_min:
         raise InvalidInput(f"empty or invalid k range [{k_min}, {k_max})")
-    data = scaled.select(vec).persist()
+    data = scaled.select(vec, array_to_vector(F.col(vec)).alias("_v")).persist()
     try:
-        models = {k: fit_kmeans(data, k, vec, seed) for k in range(k_min, k_max)}
-        labelled = data.select(
-            vec,
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(k).alias("k"), nearest_slot(vec, list(enumerate(c))).alias("label"))
-                        for k, c in models.items()
-                    ]
-                )
-            ).alias("_kl"),
-        ).select(vec, F.col("_kl.k").alias("k"), F.col("_kl.label").alias("label"))
+        models, parts = {}, []
+        for k in range(k_min, k_max):
+            model, centres, mapping = fit_kmeans_model(data, k, vec, seed)
+            models[k] = centres
+            # the model's own JVM prediction, renumbered through a k-entry lookup
+            lookup = F.array(*[F.lit(int(m)) for m in mapping])
+            parts.append(
+                model.setPredictionCol("_raw")
+                .transform(data)
+                .select(vec, F.lit(k).alias("k"), F.element_at(lookup, F.col("_raw") + 1).alias("label"))
+            )
+        labelled = reduce(DataFrame.unionByName, parts)
         scores = silhouette(labelled, vec, "label", group=["k"], dims=len(models[k_min][0])).collect()
     finally:
         data.unpersist()
