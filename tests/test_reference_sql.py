@@ -122,3 +122,19 @@ PIPE_CASES = [
 def test_pipeline_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+from larder.jobs import dump
+
+DUMP_CASES = [
+    (dump.scan_dump_files, dump.SCAN_DUMP_FILES_SQL),
+    (dump.check_dump_headers, dump.CHECK_DUMP_HEADERS_SQL),
+    (dump.malformed_dump_lines, dump.MALFORMED_DUMP_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", DUMP_CASES, ids=[j.__name__ for j, _ in DUMP_CASES])
+def test_dump_job_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
