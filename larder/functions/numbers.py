@@ -19,14 +19,8 @@ def parse_number(c: Column | str, strict: bool = False) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     text = F.trim(c)
-    unsigned = F.regexp_replace(text, r"^[+-]", "")
-    negative = F.startswith(text, F.lit("-"))
-    special = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(negative, F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
-    value = F.when(unsigned.isin("NaN", "Infinity"), special).otherwise(text.try_cast("double"))
+    # Spark's cast already reads signed NaN and Infinity; the pattern only narrows what it accepts.
+    value = text.try_cast("double")
     ok = text.rlike(NUMBER_PATTERN)
     if strict:
         return F.when(c.isNull(), F.lit(None).cast("double")).when(ok, value).otherwise(
