@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from larder.errors import InvalidInput
@@ -186,19 +188,27 @@ def sweep_k(
     k_max: int,
     vec: str = "scaled",
     seed: int = DEFAULT_SEED,
-) -> tuple[list[tuple[int, float]], dict[int, list[list[float]]]]:
+    parallelism: int | None = None,
+) -> tuple[list[tuple[int, float | None]], dict[int, list[list[float]]]]:
     """Fit K-Means for each k in [k_min, k_max) and score each fit by silhouette.
 
-    Returns ``[(k, silhouette)]`` and the canonical centres of each fit. The fits reuse one
-    persisted input; all k are scored in one grouped silhouette job.
+    Returns ``[(k, silhouette)]`` and the canonical centres of each fit. The fits share one
+    persisted input and run as concurrent Spark jobs (each fit is a chain of small iterations,
+    so running them side by side keeps the cluster busy); each k's labels come from its model's
+    own prediction, renumbered canonically, and all k are scored in one grouped silhouette job.
+    Results do not depend on the concurrency: each fit has its own fixed seed.
     """
     if k_min < 2 or k_max <= k_min:
         raise InvalidInput(f"empty or invalid k range [{k_min}, {k_max})")
+    ks = list(range(k_min, k_max))
     data = scaled.select(vec, array_to_vector(F.col(vec)).alias("_v")).persist()
     try:
+        data.count()
+        workers = max(1, min(len(ks), parallelism or len(ks)))
+        with ThreadPool(workers) as pool:
+            fitted = pool.map(inheritable_thread_target(lambda k: (k, fit_kmeans_model(data, k, vec, seed))), ks)
         models, parts = {}, []
-        for k in range(k_min, k_max):
-            model, centres, mapping = fit_kmeans_model(data, k, vec, seed)
+        for k, (model, centres, mapping) in fitted:
             models[k] = centres
             # the model's own JVM prediction, renumbered through a k-entry lookup
             lookup = F.array(*[F.lit(int(m)) for m in mapping])
@@ -212,7 +222,7 @@ def sweep_k(
     finally:
         data.unpersist()
     by_k = {r["k"]: r["silhouette"] for r in scores}
-    return [(k, by_k.get(k)) for k in range(k_min, k_max)], models
+    return [(k, by_k.get(k)) for k in ks], models
 
 
 def best_k(scores: Sequence[tuple[int, float | None]]) -> tuple[int, float]:
