@@ -122,7 +122,7 @@ CLEAN_PRODUCTS_SQL = CLEANED
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows remaining after each cleaning step."""
-    return cleaning.funnel(cleaning.tag_steps(_typed(spark, root)))
+    return cleaning.funnel_rows(cleaning.typed_funnel_counts(_typed(spark, root)))
 
 
 _STEP_CONDS = [

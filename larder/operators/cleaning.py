@@ -5,11 +5,12 @@ The steps, in order: ``duplicates`` (usable key, then one row per exact key, the
 Deduplication comes first and keeps the earliest row whatever its values, so a dirty first copy
 beats a clean later one.
 
-Scale notes. The survivor of each key is found with a hash aggregate ``min(order_by)`` per key:
-partial aggregation collapses a hot key (one in-store code can hold a tenth of all rows) on the
-map side, so no task ever holds a whole key group. The survivors are then matched back on the
-unique ``order_by`` column, a join key with no skew. Every later step is a row predicate, so the
-whole funnel is one aggregate over one tagged pass.
+Scale notes. Typed rows are deduplicated in a single hash aggregate per key: ``min(order_by)``
+picks the survivor and ``min_by(feature, order_by)`` carries its values, all fixed-width buffers,
+so partial aggregation collapses a hot key (one in-store code can hold a tenth of all rows) on
+the map side and the whole step is one shuffle. Where every dropped row must be listed
+(quarantine), survivors are matched back on the unique ``order_by`` column instead, a join key
+with no skew. Every later step is a row predicate, so the funnel is one aggregate.
 """
 
 from __future__ import annotations
@@ -96,6 +97,27 @@ def dedup(df: DataFrame, key: str = KEY, order_by: str = ROW_ORDER, max_len: int
     return df.join(keep, on=order_by, how="left_semi")
 
 
+def dedup_typed(
+    typed: DataFrame, key: str = KEY, order_by: str = ROW_ORDER, features=FEATURES, max_len: int = MAX_KEY_LENGTH
+) -> DataFrame:
+    """Typed rows with a usable key, one per exact key (the lowest ``order_by``), in one hash
+    aggregate: ``order_by``, ``key`` and the survivor's features, nulls and NaN kept."""
+    return (
+        typed.filter(valid_key(key, max_len))
+        .groupBy(key)
+        .agg(F.min(order_by).alias(order_by), *[F.min_by(f, order_by).alias(f) for f in features])
+        .select(order_by, key, *features)
+    )
+
+
+def rule_position(features=FEATURES) -> Column:
+    """For a deduplicated row: 2 .. 6 for the first row rule it breaks, 7 when it passes all."""
+    pos = None
+    for i, (_, ok) in enumerate(rule_columns(features), start=2):
+        pos = F.when(~ok, F.lit(i)) if pos is None else pos.when(~ok, F.lit(i))
+    return pos.otherwise(F.lit(len(CLEANING_STEPS)))
+
+
 def rule_columns(features=FEATURES) -> list[tuple[str, Column]]:
     """The row rules after deduplication, as (step, passes) pairs in their fixed order."""
     return [
@@ -117,7 +139,7 @@ def passes_rules(features=FEATURES) -> Column:
 
 def clean(typed: DataFrame, key: str = KEY, order_by: str = ROW_ORDER, features=FEATURES) -> DataFrame:
     """Apply the six cleaning steps to typed rows: dedup first, then the row rules."""
-    return dedup(typed, key, order_by).filter(passes_rules(features))
+    return dedup_typed(typed, key, order_by, features).filter(passes_rules(features))
 
 
 def tag_steps(typed: DataFrame, key: str = KEY, order_by: str = ROW_ORDER, features=FEATURES) -> DataFrame:
@@ -143,18 +165,41 @@ def funnel_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
-def funnel(tagged: DataFrame) -> DataFrame:
-    """Rows remaining after each step: ``position``, ``step``, ``rows`` (seven rows).
+def counts_after_dedup(deduped: DataFrame, raw: DataFrame) -> DataFrame:
+    """One-row funnel counts from deduplicated rows carrying ``fail_pos`` (2 .. 7) and the raw
+    rows (only counted)."""
+    n = len(CLEANING_STEPS)
+    after = deduped.agg(
+        F.lit(0).cast("bigint").alias("c0"),
+        *[F.count_if(F.col("fail_pos") > i).cast("bigint").alias(f"c{i}") for i in range(1, n)],
+    )
+    before = raw.agg(F.count("*").cast("bigint").alias("c0"), *[F.lit(0).cast("bigint").alias(f"c{i}") for i in range(1, n)])
+    return after.unionByName(before).agg(*[F.sum(f"c{i}").cast("bigint").alias(f"c{i}") for i in range(n)])
 
-    One aggregate over the tagged rows, then a fixed unpivot of the seven counts.
-    """
-    counts = funnel_counts(tagged)
+
+def typed_funnel_counts(typed: DataFrame, key: str = KEY, order_by: str = ROW_ORDER, features=FEATURES) -> DataFrame:
+    """The one-row funnel counts straight from typed rows: the raw count plus one aggregate over
+    the deduplicated rows (one shuffle in all)."""
+    deduped = dedup_typed(typed, key, order_by, features).withColumn("fail_pos", rule_position(features))
+    return counts_after_dedup(deduped, typed)
+
+
+def funnel_rows(counts: DataFrame) -> DataFrame:
+    """The one-row counts as seven (position, step, rows) rows."""
     stack = ", ".join(f"{i}, '{s}', c{i}" for i, s in enumerate(CLEANING_STEPS))
     return counts.selectExpr(f"stack({len(CLEANING_STEPS)}, {stack}) as (position, step, rows)").select(
         F.col("position").cast("int"), "step", F.col("rows").cast("bigint")
     )
 
 
+def funnel(tagged: DataFrame) -> DataFrame:
+    """Rows remaining after each step: ``position``, ``step``, ``rows`` (seven rows).
+
+    One aggregate over the tagged rows, then a fixed unpivot of the seven counts.
+    """
+    return funnel_rows(funnel_counts(tagged))
+
+
 def quarantine(tagged: DataFrame, key: str = KEY, order_by: str = ROW_ORDER) -> DataFrame:
     """Every dropped row with the first step that drops it."""
     return tagged.filter(F.col("fail_pos") < len(CLEANING_STEPS)).select(

@@ -4,8 +4,8 @@ Stages, each written to the store so a restart replaces rather than appends and
 read a stable table instead of recomputing the lineage:
 
 1. type the key and features found by header name, stage them as parquet;
-2. tag every staged row with the first cleaning step that drops it (written once; the funnel,
-   the survivors and the quarantines are all cheap column-pruned scans of it);
+2. deduplicate the staged rows in one hash aggregate and tag each survivor with the first row
+   rule it breaks (written once; the funnel and the survivors are scans of it);
 3. size the sample from the survivor count and the caps;
 4. draw the exact hash sample, quarantine rows holding an infinite feature;
 5. number products 1..n in code order and replace the feature table whole;
@@ -36,9 +36,9 @@ def report_columns(counts: DataFrame, caps) -> DataFrame:
     return counts.select(cleaning_arr.alias("cleaning"), sample.alias("sample"))
 
 
-def build_report(tagged: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, cpu_rows=None, memory_rows=None) -> DataFrame:
-    """The report row over tagged rows (see ``cleaning.tag_steps``)."""
-    return report_columns(cleaning.funnel_counts(tagged), budget_caps(max_rows, cpu_rows, memory_rows))
+def build_report(typed: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, cpu_rows=None, memory_rows=None) -> DataFrame:
+    """The report row over typed export rows."""
+    return report_columns(cleaning.typed_funnel_counts(typed), budget_caps(max_rows, cpu_rows, memory_rows))
 
 
 def has_infinite(features=FEATURES) -> Column:
@@ -72,10 +72,12 @@ def preprocess(
     store.replace("staged_products", typed)
     staged = store.read("staged_products")
 
-    store.replace("tagged_products", cleaning.tag_steps(staged, key, order_by))
-    tagged = store.read("tagged_products")
+    deduped = cleaning.dedup_typed(staged, key, order_by).withColumn("fail_pos", cleaning.rule_position())
+    store.replace("deduped_products", deduped)
+    tagged = store.read("deduped_products")
 
-    report = report_columns(cleaning.funnel_counts(tagged), caps)
+    counts = cleaning.counts_after_dedup(tagged, staged)
+    report = report_columns(counts, caps)
     store.replace("preprocess_report", report.coalesce(1), fmt="json")
     budget = spark.read.json(store.path("preprocess_report"), schema=report.schema).first()["sample"]
     if budget["total_rows"] == 0:
