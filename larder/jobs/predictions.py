@@ -10,6 +10,7 @@ from larder.functions.json import json_int_field
 from larder.jobs.runs import CURRENT_RUNS_CTE, PARAMS_OK, _int_field
 from larder.jobs.sqlparts import COMPLETE_STORED, FEATURE_COLS
 from larder.operators import predictions as P
+from larder.operators.joins import broadcast_if_small
 from larder.operators import runs as R
 from larder.schema import FEATURES
 from larder.session import fresh_dir
@@ -107,7 +108,7 @@ def run_label_crosstab(spark: SparkSession, root: str) -> DataFrame:
     p = preds.select(F.col("run_id").alias("predict_run_id"), "code", F.col("cluster_id").alias("predict_cluster"))
     t = preds.select(F.col("run_id").alias("train_run_id"), "code", F.col("cluster_id").alias("train_cluster"))
     return (
-        p.join(links, "predict_run_id", "inner")
+        p.join(broadcast_if_small(links), "predict_run_id", "inner")
         .join(t, ["train_run_id", "code"], "inner")
         .groupBy("predict_run_id", "train_run_id", "train_cluster", "predict_cluster")
         .agg(F.count("*").alias("products"))
@@ -232,7 +233,7 @@ def delete_runs_cascade(
         keep = runs.filter(F.col("status") != "FAILED").select("run_id")
     else:
         keep = runs.filter(~F.col("run_id").isin([int(r) for r in deleted_runs])).select("run_id")
-    remaining = read_table(spark, root, "predictions").join(keep, "run_id", "left_semi")
+    remaining = read_table(spark, root, "predictions").join(broadcast_if_small(keep), "run_id", "left_semi")
     target = target or fresh_dir(spark, "predictions")
     remaining.write.mode("overwrite").partitionBy("run_id").parquet(target)
     return spark.read.schema("run_id bigint, code string, cluster_id int").parquet(target).select(
@@ -325,7 +326,7 @@ def feature_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
         "code_too_long": F.coalesce(F.char_length("code") > 64, F.lit(False)),
         "feature_not_finite": not_finite,
     }
-    return R._count_checks(feats, checks).unionByName(repeated)
+    return R.count_checks(feats, checks).unionByName(repeated)
 
 
 FEATURE_CONSTRAINT_VIOLATIONS_SQL = (

@@ -138,10 +138,11 @@ def run_constraint_violations(events: DataFrame) -> DataFrame:
         "scaler_path_too_long": F.coalesce(F.char_length("scaler_path") > MAX_SCALER_PATH, F.lit(False)),
         "error_too_long": F.coalesce(F.char_length("error_message") > MAX_ERROR_MESSAGE, F.lit(False)),
     }
-    return _count_checks(events, checks)
+    return count_checks(events, checks)
 
 
-def _count_checks(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def count_checks(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """One row per named check with the number of rows for which it holds (one aggregate)."""
     wide = df.agg(*[F.count_if(c).cast("bigint").alias(n) for n, c in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in checks)
     return wide.selectExpr(f"stack({len(checks)}, {stack}) as (check_name, rows)")
