@@ -6,7 +6,7 @@ job's result as a DataFrame. The ``*_SQL`` constants state the same results in D
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.predicates import at_most, any_positive, complete, non_negative, sum_at_most, valid_key
@@ -260,3 +260,30 @@ UNPARSABLE_NUMBERS_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {num(f)} < 0 AND NOT isinf({num(f)}))::BIGINT AS negative FROM product_dump"
     for f in FEATURES
 )
+
+
+def _first_country() -> Column:
+    first = F.trim(F.element_at(F.split(F.col("countries"), ","), 1))
+    return F.coalesce(F.when(first != "", first), F.lit("unknown"))
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Export rows the cleaning drops, counted per first failing step and per country (the first
+    entry of the row's country list, 'unknown' when missing), to find the sources that send the
+    dirtiest data."""
+    raw = read_table(spark, root, "product_dump")
+    typed = cleaning.cast_features(raw, keep=("row_no", "code", "countries"))
+    tagged = cleaning.tag_steps(typed)
+    return (
+        tagged.filter(F.col("fail_pos") < len(_STEPS))
+        .groupBy(cleaning.step_name(F.col("fail_pos")).alias("step"), _first_country().alias("country"))
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+QUARANTINE_SUMMARY_SQL = (
+    "WITH q AS (" + QUARANTINE_REJECTED_ROWS_SQL + "), "
+    "c AS (SELECT row_no, coalesce(nullif(trim(split_part(countries, ',', 1)), ''), 'unknown') AS country "
+    "FROM product_dump) SELECT q.step, c.country, count(*)::BIGINT AS rows FROM q JOIN c ON q.row_no = c.row_no "
+    "GROUP BY ALL"
+)

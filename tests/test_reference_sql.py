@@ -138,3 +138,16 @@ DUMP_CASES = [
 def test_dump_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+ADDED_CASES = [
+    (c.quarantine_summary, c.QUARANTINE_SUMMARY_SQL),
+    (k.cluster_drift, k.CLUSTER_DRIFT_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", ADDED_CASES, ids=[j.__name__ for j, _ in ADDED_CASES])
+def test_added_job_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
