@@ -249,13 +249,16 @@ SELECT run_id, code, cluster_id FROM predictions WHERE run_id IN (SELECT run_id
 
 def export_run_predictions(spark: SparkSession, root: str, run_id: int = 5, target: str | None = None) -> DataFrame:
     """One run's predictions with the current stored features, exported as parquet to
-    ``target`` (replacing it). Products per cluster are available from ``cluster_report``."""
-    from larder.plans.predict import export_predictions
+    ``target`` (replacing it); products per cluster, in cluster order, are written beside it as
+    ``<target>_cluster_sizes``."""
+    from larder.plans.predict import cluster_report, export_predictions
 
     preds = read_table(spark, root, "predictions")
     feats = read_table(spark, root, "feature_rows")
     target = target or fresh_dir(spark, "export")
-    return export_predictions(preds, feats, run_id, target)
+    out = export_predictions(preds, feats, run_id, target)
+    cluster_report(out).coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}_cluster_sizes")
+    return out
 
 
 EXPORT_RUN_PREDICTIONS_SQL = (

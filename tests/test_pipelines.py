@@ -104,3 +104,21 @@ def test_batch_append_rerun_adds_no_copies(spark, sf):
     assert store.read("predictions").count() == after
     assert after > before and len(accepted) >= 1
     assert all(r["outcome"] != "accepted" for r in again)
+
+
+def test_export_writes_rows_and_cluster_sizes(spark, sf):
+    from larder.jobs.predictions import export_run_predictions
+
+    target = fresh_dir(spark, "export")
+    out = export_run_predictions(spark, sf, target=target)
+    sizes = spark.read.parquet(f"{target}_cluster_sizes").orderBy("cluster_id").collect()
+    assert sum(r["products"] for r in sizes) == out.count()
+    want = {r["cluster_id"]: r["n"] for r in out.groupBy("cluster_id").agg(F.count("*").alias("n")).collect()}
+    assert {r["cluster_id"]: r["products"] for r in sizes} == want
+
+
+def test_export_of_unknown_run_is_an_error(spark, sf):
+    from larder.jobs.predictions import export_run_predictions
+
+    with pytest.raises(NotFound):
+        export_run_predictions(spark, sf, run_id=-1)
