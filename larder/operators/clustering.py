@@ -48,11 +48,6 @@ def scale(df: DataFrame, stds: Sequence[float], features=FEATURES, out: str = "s
     return df.withColumn(out, scaled_vector(features, stds))
 
 
-def canonical_centres(centres: Sequence[Sequence[float]]) -> list[list[float]]:
-    """Centres sorted lexicographically; a centre's position is its cluster id."""
-    return sorted([list(map(float, c)) for c in centres])
-
-
 def fit_kmeans_model(
     df: DataFrame,
     k: int,

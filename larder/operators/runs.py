@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from larder.functions.json import is_json_container, json_int_field, json_string_field
 from larder.schema import FINISH_STATUSES, MAX_ERROR_MESSAGE, MAX_SCALER_PATH, RUN_COMMANDS, RUN_STATUSES
 
-CURRENT_COLUMNS = [
-    "run_id", "command", "status", "started_at", "finished_at", "rows_in", "best_k",
-    "best_silhouette", "params", "scaler_path", "error_message",
-]
-
-
 def params_ok(c: str = "params") -> Column:
     """``params`` is null or a JSON object or array."""
     return F.col(c).isNull() | is_json_container(c)
