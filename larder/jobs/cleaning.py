@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import parse_number
 from larder.functions.predicates import at_most, any_positive, complete, non_negative, sum_at_most, valid_key
 from larder.jobs.sqlparts import (
     ANY_POSITIVE,
@@ -160,12 +161,18 @@ def quarantine_rejected_rows(spark: SparkSession, root: str, target: str | None
     ``target`` (a fresh folder by default); the result lists row_no, code and step.
     """
     raw = read_table(spark, root, "product_dump")
-    typed = cleaning.cast_features(raw)
-    tagged = cleaning.tag_steps(typed)
-    dropped = tagged.filter(F.col("fail_pos") < len(_STEPS)).select(
-        "row_no", cleaning.step_name(F.col("fail_pos")).alias("step")
+    # Parse into temporary names so the raw text of every column rides through the one tagging
+    # join (a single shuffle of the export) and is written unchanged.
+    parsed = raw.select("*", *[parse_number(f).alias(f"_num_{f}") for f in FEATURES])
+    typed = parsed.select(
+        *[F.col(c).alias(f"_raw_{c}") if c in FEATURES else F.col(c) for c in raw.columns],
+        *[F.col(f"_num_{f}").alias(f) for f in FEATURES],
+    )
+    dropped = cleaning.tag_steps(typed).filter(F.col("fail_pos") < len(_STEPS))
+    full = dropped.select(
+        *[F.col(f"_raw_{c}").alias(c) if c in FEATURES else F.col(c) for c in raw.columns],
+        cleaning.step_name(F.col("fail_pos")).alias("step"),
     )
-    full = raw.join(dropped, on="row_no", how="inner")
     target = target or fresh_dir(spark, "quarantine")
     full.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("row_no", "code", "step")
@@ -227,8 +234,6 @@ TOP_REPEATED_CODES_SQL = (
 
 def unparsable_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Per raw feature column: values present, unparsable, NaN, infinite and negative."""
-    from larder.functions.numbers import parse_number
-
     dump = read_table(spark, root, "product_dump")
     aggs = []
     for f in FEATURES:
