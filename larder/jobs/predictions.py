@@ -354,3 +354,70 @@ def features_json_rows(spark: SparkSession, root: str, target: str | None = None
     return spark.read.text(target).select(
         F.get_json_object("value", "$.product_id").cast("bigint").alias("product_id"), F.col("value").alias("json")
     )
+
+
+def stale_predictions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month in which registered runs started: their stored predictions, how many still
+    match a stored product code, and the stale share, to decide when to rescore."""
+    runs = R.current_runs(read_table(spark, root, "run_events")).select(
+        "run_id", F.date_trunc("month", F.col("started_at")).cast("date").alias("month")
+    )
+    codes = read_table(spark, root, "feature_rows").select("code").distinct().withColumn("_m", F.lit(1))
+    per_run = (
+        read_table(spark, root, "predictions")
+        .join(codes, "code", "left")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("predicted"), F.count("_m").alias("matched"))
+    )
+    return (
+        per_run.join(broadcast_if_small(runs), "run_id", "inner")
+        .groupBy("month")
+        .agg(F.countDistinct("run_id").alias("runs"), F.sum("predicted").alias("predicted"), F.sum("matched").alias("matched"))
+        .select(
+            "month",
+            "runs",
+            F.col("predicted").cast("bigint"),
+            F.col("matched").cast("bigint"),
+            ((F.col("predicted") - F.col("matched")) / F.col("predicted")).alias("stale_share"),
+        )
+    )
+
+
+STALE_PREDICTIONS_BY_MONTH_SQL = f"""
+WITH {CURRENT_RUNS_CTE},
+m AS (SELECT run_id, date_trunc('month', started_at)::DATE AS month FROM cur),
+p AS (SELECT run_id, count(*) AS predicted,
+        count(*) FILTER (WHERE code IN (SELECT code FROM feature_rows)) AS matched FROM predictions GROUP BY run_id)
+SELECT m.month, count(DISTINCT p.run_id)::BIGINT AS runs, sum(predicted)::BIGINT AS predicted,
+  sum(matched)::BIGINT AS matched, (sum(predicted) - sum(matched)) / sum(predicted) AS stale_share
+FROM p JOIN m ON p.run_id = m.run_id GROUP BY m.month
+"""
+
+
+def label_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Product codes that predict runs using the same train model labelled differently: per
+    (train_run_id, code), the number of such runs labelling it and of distinct clusters given,
+    listed when the clusters disagree. Scoring with one model should be repeatable."""
+    events = read_table(spark, root, "run_events")
+    links = (
+        events.filter((F.col("status") == "RUNNING") & (F.col("command") == "predict"))
+        .select("run_id", json_int_field("params", "train_run_id").alias("train_run_id"))
+        .filter(F.col("train_run_id").isNotNull())
+        .groupBy("run_id")
+        .agg(F.min("train_run_id").alias("train_run_id"))
+    )
+    preds = read_table(spark, root, "predictions").join(broadcast_if_small(links), "run_id", "inner")
+    return (
+        preds.groupBy("train_run_id", "code")
+        .agg(F.countDistinct("run_id").alias("runs"), F.countDistinct("cluster_id").alias("clusters"))
+        .filter(F.col("clusters") > 1)
+    )
+
+
+LABEL_STABILITY_SQL = f"""
+WITH l AS (SELECT run_id, min({_int_field('params', 'train_run_id')}) AS train_run_id FROM run_events
+           WHERE status = 'RUNNING' AND command = 'predict' GROUP BY run_id)
+SELECT l.train_run_id, p.code, count(DISTINCT p.run_id)::BIGINT AS runs, count(DISTINCT p.cluster_id)::BIGINT AS clusters
+FROM predictions p JOIN l ON p.run_id = l.run_id WHERE l.train_run_id IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT p.cluster_id) > 1
+"""

@@ -151,3 +151,16 @@ ADDED_CASES = [
 def test_added_job_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+MORE_ADDED = [
+    (p.stale_predictions_by_month, p.STALE_PREDICTIONS_BY_MONTH_SQL),
+    (p.label_stability, p.LABEL_STABILITY_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_ADDED, ids=[j.__name__ for j, _ in MORE_ADDED])
+def test_more_added_jobs_match_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
