@@ -201,7 +201,8 @@ def sweep_k(
         data.count()
         workers = max(1, min(len(ks), parallelism or len(ks)))
         with ThreadPool(workers) as pool:
-            fitted = pool.map(inheritable_thread_target(lambda k: (k, fit_kmeans_model(data, k, vec, seed))), ks)
+            fit = inheritable_thread_target(data.sparkSession)(lambda k: (k, fit_kmeans_model(data, k, vec, seed)))
+            fitted = pool.map(fit, ks)
         models, parts = {}, []
         for k, (model, centres, mapping) in fitted:
             models[k] = centres
