@@ -14,10 +14,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.util import inheritable_thread_target
@@ -55,10 +55,12 @@ def fit_kmeans_model(
     seed: int = DEFAULT_SEED,
     max_iter: int = 20,
     tol: float = 1e-4,
+    vector_col: str | None = None,
 ):
-    """Fit K-Means on an array column. Returns the fitted model (on a vector column ``_v``),
-    its centres in canonical order, and the canonical id of each of the model's raw ids."""
-    data = df.select(array_to_vector(F.col(vec)).alias("_v"))
+    """Fit K-Means on an array column (or on an existing vector column ``vector_col``). Returns
+    the fitted model (on a vector column ``_v``), its centres in canonical order, and the
+    canonical id of each of the model's raw ids."""
+    data = df.select(F.col(vector_col).alias("_v")) if vector_col else df.select(array_to_vector(F.col(vec)).alias("_v"))
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v", distanceMeasure="euclidean"
     ).fit(data)
@@ -187,38 +189,34 @@ def sweep_k(
 ) -> tuple[list[tuple[int, float | None]], dict[int, list[list[float]]]]:
     """Fit K-Means for each k in [k_min, k_max) and score each fit by silhouette.
 
-    Returns ``[(k, silhouette)]`` and the canonical centres of each fit. The fits share one
-    persisted input and run as concurrent Spark jobs (each fit is a chain of small iterations,
-    so running them side by side keeps the cluster busy); each k's labels come from its model's
-    own prediction, renumbered canonically, and all k are scored in one grouped silhouette job.
-    Results do not depend on the concurrency: each fit has its own fixed seed.
+    Returns ``[(k, silhouette)]`` and the canonical centres of each fit. All k share one
+    persisted input and run as concurrent Spark jobs (a fit is a chain of small iterations, so
+    running them side by side keeps the cluster busy). Each fit is scored by Spark's clustering
+    evaluator with squared Euclidean distance, which summarises each cluster once, broadcasts the
+    k summaries and scores every row in the JVM; the score does not depend on how clusters are
+    numbered. Results do not depend on the concurrency: each fit has its own fixed seed.
     """
     if k_min < 2 or k_max <= k_min:
         raise InvalidInput(f"empty or invalid k range [{k_min}, {k_max})")
     ks = list(range(k_min, k_max))
-    data = scaled.select(vec, array_to_vector(F.col(vec)).alias("_v")).persist()
+    data = scaled.select(array_to_vector(F.col(vec)).alias("_v")).persist()
+    evaluator = ClusteringEvaluator(featuresCol="_v", predictionCol="_raw", distanceMeasure="squaredEuclidean")
+
+    def fit_and_score(k: int):
+        model, centres, _ = fit_kmeans_model(data, k, "_v_array", seed, vector_col="_v")
+        if len(centres) < 2:
+            return k, centres, None
+        return k, centres, float(evaluator.evaluate(model.setPredictionCol("_raw").transform(data)))
+
     try:
         data.count()
         workers = max(1, min(len(ks), parallelism or len(ks)))
         with ThreadPool(workers) as pool:
-            fit = inheritable_thread_target(data.sparkSession)(lambda k: (k, fit_kmeans_model(data, k, vec, seed)))
-            fitted = pool.map(fit, ks)
-        models, parts = {}, []
-        for k, (model, centres, mapping) in fitted:
-            models[k] = centres
-            # the model's own JVM prediction, renumbered through a k-entry lookup
-            lookup = F.array(*[F.lit(int(m)) for m in mapping])
-            parts.append(
-                model.setPredictionCol("_raw")
-                .transform(data)
-                .select(vec, F.lit(k).alias("k"), F.element_at(lookup, F.col("_raw") + 1).alias("label"))
-            )
-        labelled = reduce(DataFrame.unionByName, parts)
-        scores = silhouette(labelled, vec, "label", group=["k"], dims=len(models[k_min][0])).collect()
+            results = pool.map(inheritable_thread_target(data.sparkSession)(fit_and_score), ks)
     finally:
         data.unpersist()
-    by_k = {r["k"]: r["silhouette"] for r in scores}
-    return [(k, by_k.get(k)) for k in ks], models
+    models = {k: centres for k, centres, _ in results}
+    return [(k, score) for k, _, score in results], models
 
 
 def best_k(scores: Sequence[tuple[int, float | None]]) -> tuple[int, float]:
