@@ -199,7 +199,12 @@ def sweep_k(
     if k_min < 2 or k_max <= k_min:
         raise InvalidInput(f"empty or invalid k range [{k_min}, {k_max})")
     ks = list(range(k_min, k_max))
-    data = scaled.select(array_to_vector(F.col(vec)).alias("_v")).persist()
+    data = scaled.select(array_to_vector(F.col(vec)).alias("_v"))
+    # the k fits run side by side, so more input partitions than cores only adds task overhead
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() > cores:
+        data = data.coalesce(cores)
+    data = data.persist()
     evaluator = ClusteringEvaluator(featuresCol="_v", predictionCol="_raw", distanceMeasure="squaredEuclidean")
 
     def fit_and_score(k: int):
