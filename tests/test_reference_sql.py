@@ -143,6 +143,7 @@ def test_dump_job_matches_reference_sql(spark, request, which, job, sql):
 ADDED_CASES = [
     (c.quarantine_summary, c.QUARANTINE_SUMMARY_SQL),
     (k.cluster_drift, k.CLUSTER_DRIFT_SQL),
+    (k.nutrition_outliers, k.NUTRITION_OUTLIERS_SQL),
 ]
 
 
