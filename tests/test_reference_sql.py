@@ -113,6 +113,7 @@ PIPE_CASES = [
     (pl.preprocess_report, pl.PREPROCESS_REPORT_SQL),
     (pl.preprocess_dump, pl.PREPROCESS_DUMP_SQL),
     (pl.predict_by_train_run, pl.PREDICT_BY_TRAIN_RUN_SQL),
+    (pl.predict_latest, pl.PREDICT_LATEST_SQL),
     (pl.predict_request_table, pl.PREDICT_REQUEST_TABLE_SQL),
 ]
 
