@@ -84,9 +84,12 @@ def preprocess(
         raise InvalidInput("no row survives the cleaning")
 
     cleaned = tagged.filter(F.col("fail_pos") == len(CLEANING_STEPS)).drop("fail_pos")
-    sample = hash_sample(cleaned, int(budget["target_rows"]), key, seed)
-    store.replace("sampled_products", sample)
-    sampled = store.read("sampled_products")
+    if budget["target_rows"] < budget["total_rows"]:
+        store.replace("sampled_products", hash_sample(cleaned, int(budget["target_rows"]), key, seed))
+        sampled = store.read("sampled_products")
+    else:
+        # nothing to cut: every survivor is kept, read straight from the stored survivors
+        sampled = cleaned
 
     store.replace("quarantine_infinite", sampled.filter(has_infinite()))
     finite = sampled.filter(~has_infinite())

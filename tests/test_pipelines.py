@@ -122,3 +122,18 @@ def test_export_of_unknown_run_is_an_error(spark, sf):
 
     with pytest.raises(NotFound):
         export_run_predictions(spark, sf, run_id=-1)
+
+
+def test_preprocess_capped_sample_is_exact_and_numbered(spark, store):
+    from larder.operators.sampling import hash_key
+
+    feats = preprocess(raw_export(spark), store, max_rows=17)
+    got = feats.orderBy("product_id").collect()
+    cleaned = store.read("deduped_products").filter(F.col("fail_pos") == 7)
+    drawn = cleaned.orderBy(hash_key(), "code").limit(17).collect()
+    want = [r["code"] for r in drawn if r["energy_kcal_100g"] != float("inf")]
+    assert sorted(r["code"] for r in got) == sorted(want)
+    assert [r["product_id"] for r in got] == list(range(1, len(want) + 1))
+    assert store.read("quarantine_infinite").count() == 17 - len(want)
+    report = spark.read.json(store.path("preprocess_report")).first()["sample"]
+    assert (report["target_rows"], report["limited_by"]) == (17, "max_rows")
