@@ -94,6 +94,7 @@ CLUSTER_CASES = [
     (k.save_and_reload_model, k.SAVE_AND_RELOAD_MODEL_SQL),
     (k.run_silhouette, k.RUN_SILHOUETTE_SQL),
     (k.embedding_silhouette, k.EMBEDDING_SILHOUETTE_SQL),
+    (k.recorded_silhouette_audit, k.RECORDED_SILHOUETTE_AUDIT_SQL),
 ]
 
 
