@@ -8,7 +8,9 @@
 * Assignment is a single codegen expression over literal centres; no Python runs per row.
 * The silhouette uses squared Euclidean distance and is computed from per-cluster aggregates:
   for a point x and a cluster C, the mean distance is x.x + mean(y.y) - 2 x.mean(y), so the
-  score needs one aggregate per cluster and one pass over the points, never point pairs.
+  score needs one aggregate per cluster and one pass over the points, never point pairs. The
+  k sweep scores each single clustering with Spark's ``ClusteringEvaluator``, which uses the
+  same form; ``silhouette`` here also scores many clusterings (one per run) in one job.
 """
 
 from __future__ import annotations
