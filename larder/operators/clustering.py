@@ -8,9 +8,9 @@
 * Assignment is a single codegen expression over literal centres; no Python runs per row.
 * The silhouette uses squared Euclidean distance and is computed from per-cluster aggregates:
   for a point x and a cluster C, the mean distance is x.x + mean(y.y) - 2 x.mean(y), so the
-  score needs one aggregate per cluster and one pass over the points, never point pairs. The
-  k sweep scores each single clustering with Spark's ``ClusteringEvaluator``, which uses the
-  same form; ``silhouette`` here also scores many clusterings (one per run) in one job.
+  score needs one aggregate per cluster and one pass over the points, never point pairs. A
+  single clustering is scored by Spark's ``ClusteringEvaluator``, which uses the same form in
+  compiled code; ``silhouette`` here scores many clusterings (one per run) in one job.
 """
 
 from __future__ import annotations
@@ -174,11 +174,17 @@ def silhouette(
 
 
 def silhouette_value(points: DataFrame, vec: str = "scaled", label: str = "cluster_id") -> tuple[int, int, float]:
-    """(rows, clusters, silhouette) of one clustering; fewer than two clusters is an error."""
-    r = silhouette(points, vec, label).first()
-    if r is None or r["clusters"] is None or r["clusters"] < 2:
+    """(rows, clusters, silhouette) of one clustering, scored by Spark's clustering evaluator
+    (squared Euclidean: cluster summaries broadcast once, rows scored in the JVM). Fewer than
+    two clusters is an error."""
+    counts = points.agg(F.count("*").alias("n"), F.countDistinct(label).alias("k")).first()
+    if counts["k"] is None or counts["k"] < 2:
         raise InvalidInput("the silhouette needs at least two clusters")
-    return int(r["rows"]), int(r["clusters"]), float(r["silhouette"])
+    data = points.select(
+        array_to_vector(F.col(vec).cast("array<double>")).alias("_v"), F.col(label).cast("double").alias("_label")
+    )
+    evaluator = ClusteringEvaluator(featuresCol="_v", predictionCol="_label", distanceMeasure="squaredEuclidean")
+    return int(counts["n"]), int(counts["k"]), float(evaluator.evaluate(data))
 
 
 def sweep_k(
