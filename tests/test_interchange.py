@@ -44,3 +44,23 @@ def test_jdbc_round_trip_keeps_every_row(spark, sf):
     assert back.filter(F.col("salt_100g").isNull()).count() == read_table(spark, sf, "feature_rows").filter(
         F.col("salt_100g").isNull()
     ).count()
+
+
+def test_jdbc_predictions_append_and_query_read(spark, sf):
+    import uuid
+
+    from larder.jobs.interchange import EMBEDDED_DRIVER
+    from larder.sources.jdbc import append_jdbc, read_jdbc
+
+    url = f"jdbc:derby:memory:preds_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": EMBEDDED_DRIVER, "createTableColumnTypes": "code VARCHAR(64)"}
+    preds = read_table(spark, sf, "predictions")
+    first, second = preds.filter(F.col("run_id") == 5), preds.filter(F.col("run_id") != 5)
+    append_jdbc(first, url, "PREDICTIONS", properties=props)
+    append_jdbc(second, url, "PREDICTIONS", properties=props)
+    back = read_jdbc(spark, url, "PREDICTIONS", partition_column="RUN_ID", properties={"driver": EMBEDDED_DRIVER})
+    assert rows_of(back.toDF("run_id", "code", "cluster_id")) == rows_of(preds.select("run_id", "code", "cluster_id"))
+    # columns created from the DataFrame keep their quoted lower-case names
+    q = read_jdbc(spark, url, 'SELECT "run_id", COUNT(*) AS N FROM PREDICTIONS GROUP BY "run_id"',
+                  properties={"driver": EMBEDDED_DRIVER})
+    assert {r[0]: r[1] for r in q.collect()} == {r["run_id"]: r["count"] for r in preds.groupBy("run_id").count().collect()}
