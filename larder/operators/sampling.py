@@ -3,7 +3,9 @@
 ``orderBy(...).limit(n)`` with a large ``n`` funnels every candidate row through one task. The
 exact samples here instead bucket rows by a prefix of their sort key (65,536 buckets at most),
 collect only the bucket counts, keep every bucket that lies wholly below the cut, and sort just
-the one bucket the cut falls into. The result does not depend on partitioning.
+the one bucket the cut falls into. While that bucket is large it is first split by the next 16
+bits of the key, again 65,536 buckets at most, so neither the driver nor the final sort ever
+holds more than a bounded number of rows. The result does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -16,28 +18,45 @@ from pyspark.sql import functions as F
 from larder.errors import InvalidInput
 from larder.schema import DEFAULT_MAX_ROWS, DEFAULT_SEED, KEY
 
-BUCKETS_HEX_CHARS = 4  # 16**4 = 65,536 buckets
+BUCKETS_HEX_CHARS = 4  # 16**4 = 65,536 buckets per level
 
+# Largest number of rows sorted in one task when taking the rows around the cut.
+MAX_EDGE_ROWS = 1_000_000
 
-def smallest_n(df: DataFrame, n: int, bucket: Column, order: Sequence[Column]) -> DataFrame:
+
+def smallest_n(
+    df: DataFrame,
+    n: int,
+    bucket: Column | Sequence[Column],
+    order: Sequence[Column],
+    max_edge: int = MAX_EDGE_ROWS,
+) -> DataFrame:
     """The ``n`` rows that come first in ``order`` (a total order), exactly.
 
-    ``bucket`` must be a coarse, order-preserving prefix of ``order`` with a bounded number of
-    values; only one count per bucket reaches the driver.
+    ``bucket`` is a coarse, order-preserving prefix of ``order`` with a bounded number of values
+    (or a list of ever finer prefixes); only one count per bucket reaches the driver. Buckets
+    wholly below the cut are kept as they are; the bucket the cut falls into is refined with the
+    next, finer prefix while it holds more than ``max_edge`` rows, and only then sorted.
     """
-    hist = df.groupBy(bucket.alias("_b")).agg(F.count("*").alias("_n")).collect()
+    buckets = list(bucket) if isinstance(bucket, (list, tuple)) else [bucket]
+    first = buckets[0]
+    hist = df.groupBy(first.alias("_b")).agg(F.count("*").alias("_n")).collect()
     total = sum(r["_n"] for r in hist)
     if total <= n:
         return df
     seen = 0
-    cut = None
+    cut, cut_rows = None, 0
     for r in sorted(hist, key=lambda r: r["_b"]):
         if seen + r["_n"] >= n:
-            cut = r["_b"]
+            cut, cut_rows = r["_b"], r["_n"]
             break
         seen += r["_n"]
-    below = df.filter(bucket < F.lit(cut))
-    edge = df.filter(bucket == F.lit(cut)).orderBy(*order).limit(n - seen)
+    below = df.filter(first < F.lit(cut))
+    at_cut = df.filter(first == F.lit(cut))
+    if cut_rows > max_edge and len(buckets) > 1:
+        edge = smallest_n(at_cut, n - seen, buckets[1:], order, max_edge)
+    else:
+        edge = at_cut.orderBy(*order).limit(n - seen)
     return below.unionByName(edge)
 
 
@@ -55,7 +74,8 @@ def hash_sample(df: DataFrame, n: int, key: str = KEY, seed: int = DEFAULT_SEED)
     if n <= 0:
         raise InvalidInput("the sample size must be positive")
     h = hash_key(key, seed)
-    return smallest_n(df, n, F.substring(h, 1, BUCKETS_HEX_CHARS), [h, F.col(key)])
+    prefixes = [F.substring(h, 1, BUCKETS_HEX_CHARS * i) for i in range(1, 33 // BUCKETS_HEX_CHARS)]
+    return smallest_n(df, n, prefixes, [h, F.col(key)])
 
 
 def uniform(key: str = KEY, seed: int = DEFAULT_SEED) -> Column:
@@ -75,7 +95,8 @@ def bernoulli_sample(df: DataFrame, n: int, key: str = KEY, seed: int = DEFAULT_
     f = min(1.0, 1.1 * n / rows)
     u = uniform(key, seed)
     kept = df.filter(u < F.lit(f))
-    return smallest_n(kept, n, F.floor(u * F.lit(65536.0)), [u, F.col(key)])
+    levels = [F.floor(u * F.lit(float(1 << bits))) for bits in (16, 32, 48)]
+    return smallest_n(kept, n, levels, [u, F.col(key)])
 
 
 def budget_columns(total: Column, caps: Sequence[tuple[str, int | None]]) -> list[Column]:

@@ -68,3 +68,11 @@ def test_number_rows_is_a_dense_rank_in_order(codes):
     got = number_rows(codes.select("code"), ["code"], "product_id").collect()
     by_code = sorted((r["code"].encode(), r["product_id"]) for r in got)
     assert [pid for _, pid in by_code] == list(range(1, len(by_code) + 1))
+
+
+@pytest.mark.parametrize("n", [3, 250, 1999])
+def test_refined_cut_gives_the_same_exact_sample(codes, n):
+    h = sampling.hash_key()
+    prefixes = [sampling.F.substring(h, 1, 1), sampling.F.substring(h, 1, 2), sampling.F.substring(h, 1, 8)]
+    got = sorted(r["code"] for r in sampling.smallest_n(codes, n, prefixes, [h, sampling.F.col("code")], max_edge=5).collect())
+    assert got == sorted(brute_hash([r["code"] for r in codes.collect()], n))
