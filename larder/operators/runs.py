@@ -3,8 +3,9 @@
 Events apply in ``seq`` order. A run starts with its first valid RUNNING event; each later
 SUCCESS or FAILED event for it overwrites status, finish time and metrics (even with null), while
 ``params`` and ``scaler_path`` change only when the event carries a value. Each run's events fold
-independently, so the fold is a ``groupBy(run_id)`` with ``max_by`` instead of a replay loop, and
-it handles any number of runs in one job.
+independently, so the fold is one ``groupBy(run_id)`` with conditional ``min_by``/``max_by``
+instead of a replay loop: one shuffle for any number of runs, and the same aggregates are the
+state of the streaming fold.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.json import is_json_container, json_int_field, json_string_field
 from larder.schema import FINISH_STATUSES, MAX_ERROR_MESSAGE, MAX_SCALER_PATH, RUN_COMMANDS, RUN_STATUSES
 
+
 def params_ok(c: str = "params") -> Column:
     """``params`` is null or a JSON object or array."""
     return F.col(c).isNull() | is_json_container(c)
@@ -54,44 +56,66 @@ def run_starts(events: DataFrame) -> DataFrame:
     )
 
 
-def applied_finishes(events: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """Finish events that apply: valid, and after their run's start."""
-    starts = starts if starts is not None else run_starts(events)
-    return (
-        events.filter(finish_event())
-        .join(starts.select("run_id", "start_seq"), on="run_id", how="inner")
-        .filter(F.col("seq") > F.col("start_seq"))
-        .drop("start_seq")
+FOLD_STATE = ["start", "last_finish", "last_params", "last_scaler"]
+
+
+def fold_aggregates() -> list[Column]:
+    """Per-run aggregates that decide the current state, whatever order events arrive in: the
+    first valid start, the latest finish event, the latest finish carrying params and the latest
+    carrying a scaler path. A finish applies exactly when it comes after the start, so these
+    maxima suffice; the same aggregates serve as the state of the streaming fold."""
+    start = valid_start()
+    fin = finish_event()
+    return [
+        F.min_by(
+            F.struct("seq", "command", "event_at", "params", "scaler_path"), F.when(start, F.col("seq"))
+        ).alias("start"),
+        F.max_by(
+            F.struct("seq", "status", "event_at", "rows_in", "best_k", "best_silhouette", "error_message"),
+            F.when(fin, F.col("seq")),
+        ).alias("last_finish"),
+        F.max_by(
+            F.struct("seq", "params"), F.when(fin & F.col("params").isNotNull(), F.col("seq"))
+        ).alias("last_params"),
+        F.max_by(
+            F.struct("seq", "scaler_path"), F.when(fin & F.col("scaler_path").isNotNull(), F.col("seq"))
+        ).alias("last_scaler"),
+    ]
+
+
+def finish_fold(folded: DataFrame) -> DataFrame:
+    """The run table from per-run fold aggregates: runs that started, with the finish fields
+    taken from events that came after the start."""
+    started = folded.filter(F.col("start").isNotNull())
+    s = F.col("start.seq")
+    applied = F.coalesce(F.col("last_finish.seq") > s, F.lit(False))
+
+    def fin(name: str) -> Column:
+        return F.when(applied, F.col(f"last_finish.{name}"))
+
+    return started.select(
+        "run_id",
+        F.col("start.command").alias("command"),
+        F.when(applied, F.col("last_finish.status")).otherwise(F.lit("RUNNING")).alias("status"),
+        F.col("start.event_at").alias("started_at"),
+        fin("event_at").alias("finished_at"),
+        fin("rows_in").cast("bigint").alias("rows_in"),
+        fin("best_k").cast("int").alias("best_k"),
+        fin("best_silhouette").cast("double").alias("best_silhouette"),
+        F.when(F.coalesce(F.col("last_params.seq") > s, F.lit(False)), F.col("last_params.params"))
+        .otherwise(F.col("start.params"))
+        .alias("params"),
+        F.when(F.coalesce(F.col("last_scaler.seq") > s, F.lit(False)), F.col("last_scaler.scaler_path"))
+        .otherwise(F.col("start.scaler_path"))
+        .alias("scaler_path"),
+        F.substring(fin("error_message"), 1, MAX_ERROR_MESSAGE).alias("error_message"),
     )
 
 
 def current_runs(events: DataFrame) -> DataFrame:
-    """One row per started run with its current state (the run table)."""
-    starts = run_starts(events)
-    fin = applied_finishes(events, starts)
-    last = F.max_by(
-        F.struct("status", "event_at", "rows_in", "best_k", "best_silhouette", "error_message"),
-        F.col("seq"),
-    )
-    latest = fin.groupBy("run_id").agg(
-        last.alias("f"),
-        F.max_by("params", F.when(F.col("params").isNotNull(), F.col("seq"))).alias("fin_params"),
-        F.max_by("scaler_path", F.when(F.col("scaler_path").isNotNull(), F.col("seq"))).alias("fin_scaler"),
-    )
-    joined = starts.join(latest, on="run_id", how="left")
-    return joined.select(
-        "run_id",
-        "command",
-        F.coalesce(F.col("f.status"), F.lit("RUNNING")).alias("status"),
-        "started_at",
-        F.col("f.event_at").alias("finished_at"),
-        F.col("f.rows_in").cast("bigint").alias("rows_in"),
-        F.col("f.best_k").cast("int").alias("best_k"),
-        F.col("f.best_silhouette").cast("double").alias("best_silhouette"),
-        F.coalesce("fin_params", "start_params").alias("params"),
-        F.coalesce("fin_scaler", "start_scaler_path").alias("scaler_path"),
-        F.substring(F.col("f.error_message"), 1, MAX_ERROR_MESSAGE).alias("error_message"),
-    )
+    """One row per started run with its current state (the run table): one aggregate per run,
+    one shuffle."""
+    return finish_fold(events.groupBy("run_id").agg(*fold_aggregates()))
 
 
 def registered_runs(events: DataFrame) -> DataFrame:
