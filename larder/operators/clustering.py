@@ -111,11 +111,6 @@ def _dims(points: DataFrame, vec: str) -> int:
     return int(d)
 
 
-# Above this many (clusters x dimensions) terms the per-row silhouette uses array lambdas instead
-# of one unrolled expression, which would no longer compile into a single method.
-MAX_UNROLLED_TERMS = 1200
-
-
 def _score(a: Column, b: Column, n_own: Column) -> Column:
     """s = (b - a) / max(a, b); 0 for a one-row cluster or when a = b = 0. Divisors are guarded
     so no branch divides by zero."""
@@ -134,29 +129,9 @@ def _own_factor(n: Column) -> Column:
     return n / F.greatest(n - F.lit(1.0), F.lit(1.0))
 
 
-def _unrolled_score(k_max: int, d: int) -> Column:
-    """The per-row score as plain compiled expressions over at most ``k_max`` cluster summaries
-    of ``d`` dimensions (``_cs``), against the row's vector ``_v`` and label ``_label``."""
-    a_parts, n_parts, b_parts = [], [], []
-    for j in range(k_max):
-        c = F.try_element_at(F.col("_cs"), F.lit(j + 1))
-        dot_product = None
-        for i in range(d):
-            term = F.col("_v")[i] * c["sy"][i]
-            dot_product = term if dot_product is None else dot_product + term
-        dist = _mean_dist(c, dot_product)
-        own = c["label"] == F.col("_label")
-        a_parts.append(F.when(own, dist * _own_factor(c["n"])))
-        n_parts.append(F.when(own, c["n"]))
-        b_parts.append(F.when(~own, dist))
-    a = F.coalesce(*a_parts) if len(a_parts) > 1 else a_parts[0]
-    n_own = F.coalesce(*n_parts) if len(n_parts) > 1 else n_parts[0]
-    b = F.least(*b_parts) if len(b_parts) > 1 else b_parts[0]
-    return _score(a, b, n_own)
-
-
-def _lambda_score() -> Column:
-    """The per-row score with array lambdas, for many clusters or dimensions."""
+def _row_score() -> Column:
+    """The per-row score against the group's k cluster summaries ``_cs`` (array lambdas over k
+    entries; measured faster here than unrolling the k x d terms into one expression)."""
     own = F.filter(F.col("_cs"), lambda c: c["label"] == F.col("_label"))[0]
     others = F.filter(F.col("_cs"), lambda c: c["label"] != F.col("_label"))
     a = _mean_dist(own, dot(F.col("_v"), own["sy"])) * _own_factor(own["n"])
@@ -198,19 +173,15 @@ def silhouette(
             )
         ).alias("_cs")
     )
-    shape = summaries.agg(F.count("*").alias("groups"), F.max(F.size("_cs")).alias("k")).first()
     if group:
-        right = F.broadcast(summaries) if shape["groups"] <= MAX_BROADCAST_GROUPS else summaries
+        n_groups = summaries.count()
+        right = F.broadcast(summaries) if n_groups <= MAX_BROADCAST_GROUPS else summaries
         joined = pts.join(right, on=group, how="inner")
     else:
         # a single summary row: broadcast, so the points are never shuffled
         joined = pts.withColumn("_g", F.lit(0)).join(F.broadcast(summaries.withColumn("_g", F.lit(0))), "_g")
 
-    k_max = int(shape["k"] or 0)
-    if 0 < k_max * d <= MAX_UNROLLED_TERMS:
-        s = _unrolled_score(k_max, d)
-    else:
-        s = _lambda_score()
+    s = _row_score()
     scored = joined.select(*group, F.size("_cs").alias("_k"), s.alias("_s"))
     out = scored.groupBy(*group).agg(
         F.count("*").alias("rows"),

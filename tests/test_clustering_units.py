@@ -94,13 +94,3 @@ def test_model_without_scale_is_not_found(spark):
     fitted = spark.createDataFrame([(3, "centre", 0, [1.0])], TABLE_SCHEMAS["fitted_models"])
     with pytest.raises(NotFound):
         M.model_of(fitted, 3)
-
-
-def test_unrolled_and_lambda_scores_agree(spark, monkeypatch):
-    rows = [(0, [0.0, 1.0]), (0, [2.0, 1.0]), (1, [10.0, 0.0]), (1, [12.0, 3.0]), (2, [5.0, 5.0]), (2, [5.5, 4.0])]
-    df = points(spark, rows).withColumn("g", F.lit(1))
-    unrolled = C.silhouette(df, group=["g"]).first()["silhouette"]
-    monkeypatch.setattr(C, "MAX_UNROLLED_TERMS", 0)
-    with_lambdas = C.silhouette(df, group=["g"]).first()["silhouette"]
-    assert unrolled == pytest.approx(with_lambdas, abs=1e-12)
-    assert unrolled == pytest.approx(C.silhouette_value(points(spark, rows))[2], abs=1e-9)
