@@ -146,6 +146,7 @@ ADDED_CASES = [
     (c.quarantine_summary, c.QUARANTINE_SUMMARY_SQL),
     (k.cluster_drift, k.CLUSTER_DRIFT_SQL),
     (k.nutrition_outliers, k.NUTRITION_OUTLIERS_SQL),
+    (k.feature_profile, k.FEATURE_PROFILE_SQL),
 ]
 
 
