@@ -193,12 +193,15 @@ def append_prediction_batches(spark: SparkSession, root: str, store: Store | Non
     the same partitions again instead of adding copies."""
     store = store or Store(spark, fresh_dir(spark, "store"), base=root)
     batches = read_table(spark, root, "prediction_batches")
+    # parse every body once; the checks and the append read the parsed entries
+    store.replace("batch_entries", P.batch_entries(batches))
+    entries = store.read("batch_entries")
     outcomes = P.batch_outcomes(
-        batches, R.registered_runs(store.read("run_events")), store.read("predictions").select("run_id")
+        batches, R.registered_runs(store.read("run_events")), store.read("predictions").select("run_id"), entries
     )
     store.replace("batch_outcomes", outcomes)
     decided = store.read("batch_outcomes")
-    store.append("predictions", P.accepted_rows(batches, decided), partition_by="run_id")
+    store.append("predictions", P.accepted_rows(batches, decided, entries), partition_by="run_id")
     return decided
 
 

@@ -7,7 +7,7 @@ execution turns their joins into broadcasts once their real size is measured.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json import variant_type
@@ -19,21 +19,15 @@ def with_features(preds: DataFrame, features: DataFrame) -> DataFrame:
     return preds.join(features, on="code", how="inner")
 
 
-def is_json_array(text: Column | str) -> Column:
-    t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(t.rlike(r"^\s*\[") & F.try_parse_json(t).isNotNull(), F.lit(False))
-
-
 def batch_entries(batches: DataFrame) -> DataFrame:
     """One row per element of each batch whose ``rows_json`` is a JSON array.
 
     Columns: batch_id, run_id, position, code (when a JSON string), cluster_id (when a JSON
     integer) and valid (an object with both). Extra keys are ignored.
     """
+    # null unless the body is a JSON array, and exploding null gives no rows: one parse per body
     arr = F.try_variant_get(F.try_parse_json("rows_json"), "$", "array<variant>")
-    exploded = batches.filter(is_json_array("rows_json")).select(
-        "batch_id", "run_id", F.posexplode(arr).alias("position", "e")
-    )
+    exploded = batches.select("batch_id", "run_id", F.posexplode(arr).alias("position", "e"))
     code_v = F.try_variant_get(F.col("e"), "$.code", "variant")
     cid_v = F.try_variant_get(F.col("e"), "$.cluster_id", "variant")
     code = F.when(variant_type(code_v) == "string", F.try_variant_get(code_v, "$", "string"))
@@ -58,15 +52,18 @@ def duplicate_codes(entries: DataFrame) -> DataFrame:
     )
 
 
-def batch_outcomes(batches: DataFrame, registered_runs: DataFrame, stored: DataFrame) -> DataFrame:
+def batch_outcomes(
+    batches: DataFrame, registered_runs: DataFrame, stored: DataFrame, entries: DataFrame | None = None
+) -> DataFrame:
     """Outcome of each batch in (received_at, batch_id) order: invalid_input, not_found,
     conflict or accepted. At most one batch per run is accepted, and none for a run that already
     has stored predictions.
 
     The checks are set operations keyed by batch_id or run_id; arrival order only matters among
-    batches that pass every other check, where the earliest per run wins.
+    batches that pass every other check, where the earliest per run wins. Pass ``entries``
+    (``batch_entries`` of the same batches, e.g. already written) to parse each body only once.
     """
-    entries = batch_entries(batches)
+    entries = entries if entries is not None else batch_entries(batches)
     bad_entry = entries.filter(~F.col("valid")).select("batch_id").distinct().withColumn("_bad", F.lit(True))
     dup = duplicate_codes(entries).select("batch_id").distinct().withColumn("_dup", F.lit(True))
     reg = registered_runs.select("run_id").distinct().withColumn("_reg", F.lit(True))
@@ -75,7 +72,7 @@ def batch_outcomes(batches: DataFrame, registered_runs: DataFrame, stored: DataF
     b = (
         batches.select(
             "batch_id", "run_id", "received_at",
-            F.when(is_json_array("rows_json"), F.size(arr)).cast("bigint").alias("entries"),
+            F.when(arr.isNotNull(), F.size(arr)).cast("bigint").alias("entries"),
         )
         .join(bad_entry, "batch_id", "left")
         .join(dup, "batch_id", "left")
@@ -106,9 +103,11 @@ def batch_outcomes(batches: DataFrame, registered_runs: DataFrame, stored: DataF
     )
 
 
-def accepted_rows(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """(run_id, code, cluster_id) rows of the accepted batches."""
+def accepted_rows(batches: DataFrame, outcomes: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """(run_id, code, cluster_id) rows of the accepted batches (from ``entries`` when given)."""
     ok = outcomes.filter(F.col("outcome") == "accepted").select("batch_id")
+    if entries is not None:
+        return entries.join(ok, "batch_id", "left_semi").select("run_id", "code", "cluster_id")
     return batch_entries(batches.join(ok, "batch_id", "left_semi")).select("run_id", "code", "cluster_id")
 
 
