@@ -13,6 +13,7 @@ from larder.llm.packing import pack_documents
 from larder.llm.personal_data import find_personal_data
 from larder.llm.quality_model import judge_quality
 from larder.llm.secrets import find_secrets
+from larder.llm.suffix_dedup import remove_repeats
 from larder.llm.topk_search import integer_weights, top_k
 from larder.llm.url_filter import declared_links, filter_urls
 from larder.sources.tables import read_table
@@ -61,6 +62,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return find_secrets(read_table(spark, root, "documents")).drop("live", "text_key")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without long passages that occur elsewhere."""
+    return remove_repeats(read_table(spark, root, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document."""
     return find_personal_data(read_table(spark, root, "documents"))

@@ -30,6 +30,24 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+class RollingHash:
+    """Fingerprints of any parts of a buffer, each in constant time once it is loaded."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def load(self, buf: np.ndarray) -> None:
+        if len(buf) > len(self.up):
+            n = max(len(buf), 2 * GROUP_BYTES)
+            self.up, self.down = _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
+        self.sums = np.zeros(len(buf) + 1, np.uint64)
+        np.cumsum(_BYTE[buf] * self.up[: len(buf)], out=self.sums[1:])
+
+    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The fingerprints of the parts from each ``start`` to its ``end``."""
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+
+
 class ShingleHasher:
     """Sets of distinct ``size``-word shingles; words are runs of anything but white space
     (space, tab, line breaks), with A-Z lower-cased. A text of fewer words, but not none, has one
@@ -38,18 +56,15 @@ class ShingleHasher:
     def __init__(self, size: int = 5):
         self.size = size
         self.places = _RNG_PLACES[:size]
-        self.up = self.down = np.ones(1, np.uint64)
+        self.rolling = RollingHash()
 
     def _words(self, buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of each word in a buffer that begins and ends with white space."""
-        if len(buf) > len(self.up):
-            n = max(len(buf), 2 * GROUP_BYTES)
-            self.up, self.down = _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
         space = _SPACE[buf]
         edge = np.flatnonzero(space[1:] != space[:-1]) + 1
         start, end = edge[::2], edge[1::2]
-        sums = np.cumsum(_BYTE[buf] * self.up[: len(buf)])
-        return start, mix((sums[end - 1] - sums[start - 1]) * self.down[start])
+        self.rolling.load(buf)
+        return start, self.rolling.part(start, end)
 
     def _group(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         buf = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
