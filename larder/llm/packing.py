@@ -26,7 +26,7 @@ SEQUENCE_COST, SENTENCE_COST, WORD_COST = 8, 1, 8
 STRIDE = 64
 #: Tokens cut at a time by one task, and words it remembers.
 STREAM_TOKENS = 1 << 20
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -57,10 +57,12 @@ class WordCoder(dict):
             self.clear()
         core = word[:-1] if word[-1] in ".," else word
         if core.isalpha() and max(core) < "Ā":
-            spelled = "".join(self.letters[b] for b in core.lower().encode())
-            ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
-            if core != word:
-                ids += self[word[-1]] if len(word) > 1 else b""
+            plain = core.lower()
+            if plain == word:
+                spelled = word if word.isascii() else "".join(self.letters[b] for b in word.encode())
+                ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+            else:
+                ids = self[plain] if core == word else self[plain] + self[word[-1]]
         else:
             ids = self._whole(word)
         self[word] = ids
