@@ -25,19 +25,19 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.shingles import ShingleHasher, set_fingerprint
-from larder.llm.staging import staged
+from larder.llm.staging import in_slices, staged
 
 #: Text behind one column block, and shingles in one tile of a cluster: what a task holds.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 TILE_SHINGLES = 2_000_000
 #: Text gathered before its shingles are dealt to the blocks.
-DEAL_BYTES = 16 << 20
+DEAL_BYTES = 8 << 20
 
 
 def _set_rows(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(size)
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = hasher.sets(batch["text"].to_pylist())
             found = [(len(s), set_fingerprint(s) if len(s) else None) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -73,7 +73,7 @@ def _incidence_rows(size: int, blocks: int):
         hasher = ShingleHasher(size)
         sets: dict[int, np.ndarray] = {}
         held = 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for s in hasher.sets(batch["text"].to_pylist()):
                 if len(s) and (key := set_fingerprint(s)) not in sets:
                     sets[key] = s

@@ -14,7 +14,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 #: Texts are hashed together in groups of about this many bytes, to keep temporary arrays small.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -22,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.shingles import GROUP_BYTES, RollingHash
-from larder.llm.staging import staged
+from larder.llm.shingles import GROUP_BYTES, RollingHash, mix
+from larder.llm.staging import in_slices, staged
 
 LENGTH = 200
 #: Bytes whose fingerprint chooses anchors, and the number of such starts within one passage.
-GRAM = 32
+GRAM = 48
 SPAN = LENGTH - GRAM + 1
 #: Low bits of an anchor's sort key that hold its position.
 PLACE_BITS = 24
-#: Text behind one fingerprint range.
-RANGE_BYTES = 16 << 20
+#: Text behind one fingerprint range, and suffixes or bytes that a task sorts or sends together.
+RANGE_BYTES = 6 << 20
+RUN_SUFFIXES = 1 << 17
+RUN_BYTES = 4 << 20
 
 SUFFIX = np.dtype([("start", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("lo", "<u4"), ("hi", "<u4")])
 PASSAGE = np.dtype([("start", "<u8"), ("doc", "<i8"), ("lo", "<u4")])
@@ -76,15 +78,20 @@ def sparse_suffixes(keys: np.ndarray, first: np.ndarray, buf: np.ndarray, rollin
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1] + 1)))
     lo, hi = inside[new], inside[np.append(new[1:], len(inside)) - 1]
     out = np.empty(len(new), SUFFIX)
-    out["start"], out["around"] = grams[anchor[new]], rolling.part(lo, hi + LENGTH)
+    # anchors have low keys, so their fingerprints are mixed again to spread over all ranges
+    out["start"], out["around"] = mix(grams[anchor[new]]), rolling.part(lo, hi + LENGTH)
     out["doc"], out["lo"], out["hi"] = keys[doc[lo]], lo - first[doc[lo]], hi - first[doc[lo]]
     return out
 
 
+def _range_of(start: np.ndarray, ranges: int) -> np.ndarray:
+    return (start >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+
+
 def _deal(entries: np.ndarray, ranges: int) -> pa.RecordBatch:
     """A sorted array cut at the borders of the fingerprint ranges."""
     entries = entries[np.argsort(entries["start"])]
-    part = (entries["start"] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    part = _range_of(entries["start"], ranges)
     held, first = np.unique(part, return_index=True)
     cut = np.append(first, len(entries)).tolist()
     return pa.RecordBatch.from_pydict(
@@ -95,11 +102,11 @@ def _deal(entries: np.ndarray, ranges: int) -> pa.RecordBatch:
 def _suffix_rows(ranges: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling, held, size = RollingHash(), [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for group in _grouped(batch["key"].to_pylist(), batch["text"].to_pylist()):
                 held.append(sparse_suffixes(*group, rolling))
                 size += len(held[-1])
-                if size >= GROUP_BYTES:
+                if size >= RUN_SUFFIXES:
                     yield _deal(np.concatenate(held), ranges)
                     held, size = [], 0
         if size:
@@ -128,16 +135,12 @@ def merge_levels(arrays: Iterator[np.ndarray]) -> np.ndarray:
 def _by_document(doc: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     keys, first = np.unique(doc, return_index=True)
     offsets = pa.array(np.append(first, len(doc)).astype(np.int32))
-    return pa.table({"key": pa.array(keys, pa.int64()), **{n: pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int32))) for n, c in columns.items()}})
-
-
-def _levels(table: pa.Table, dtype: np.dtype) -> np.ndarray:
-    return merge_levels(np.frombuffer(e.as_py(), dtype) for e in table["entries"])
+    return pa.table({"key": pa.array(keys, pa.int64()), **{n: pa.ListArray.from_arrays(offsets, pa.array(c)) for n, c in columns.items()}})
 
 
 def _shared_suffixes(table: pa.Table) -> pa.Table:
     """Of one range: the anchors that occur again, and what is known about their passages."""
-    s = _levels(table, SUFFIX)
+    s = merge_levels(np.frombuffer(e.as_py(), SUFFIX) for e in table["entries"])
     same = s["start"][1:] == s["start"][:-1]
     s = s[np.append(same, False) | np.insert(same, 0, False)]
     s = s[np.lexsort((s["lo"], s["doc"], s["around"], s["start"]))]
@@ -151,35 +154,70 @@ def _shared_suffixes(table: pa.Table) -> pa.Table:
     state = np.where(np.repeat(copies, copies) > 1, REPEATED, 0) + np.where(text & (np.repeat(kinds, anchors) > 1), COMPARED, 0)
     s, state = s[state > 0], state[state > 0]
     order = np.argsort(s["doc"], kind="stable")
-    return _by_document(s["doc"][order], {"lo": s["lo"][order], "hi": s["hi"][order], "state": state[order]})
+    s, state = s[order], state[order]
+    return _by_document(s["doc"], {"lo": s["lo"].astype(np.int32), "hi": s["hi"].astype(np.int32), "state": state.astype(np.int32), "start": s["start"].view(np.int64)})
 
 
-def _passage_rows(ranges: int):
+def _around_rows(ranges: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, held, size = RollingHash(), [], 0
-        for batch in batches:
-            for key, text, lo, hi, state in zip(*(batch[c].to_pylist() for c in ("key", "text", "lo", "hi", "state"))):
-                rolling.load(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8))
-                at = np.concatenate([np.arange(a, b + 1) for a, b, s in zip(lo, hi, state) if s & COMPARED])
-                found = np.empty(len(at), PASSAGE)
-                found["start"], found["doc"], found["lo"] = rolling.part(at, at + LENGTH), key, at
-                held.append(found)
-                size += len(at)
-                if size >= GROUP_BYTES:
-                    yield _deal(np.concatenate(held), ranges)
-                    held, size = [], 0
-        if size:
-            yield _deal(np.concatenate(held), ranges)
+        """The text around each anchor whose passages must be compared, by its fingerprint range."""
+        held: dict[int, list[tuple[int, int, bytes]]] = {}
+        size = 0
+
+        def send() -> pa.RecordBatch:
+            parts = held.values()
+            return pa.RecordBatch.from_pydict(
+                {
+                    "range": pa.array(held, pa.int32()),
+                    "doc": pa.array([[p[0] for p in part] for part in parts], pa.list_(pa.int64())),
+                    "lo": pa.array([[p[1] for p in part] for part in parts], pa.list_(pa.int32())),
+                    "size": pa.array([[len(p[2]) for p in part] for part in parts], pa.list_(pa.int32())),
+                    "around": pa.array([b"".join(p[2] for p in part) for part in parts], pa.binary()),
+                }
+            )
+
+        for batch in in_slices(batches):
+            for key, text, lo, hi, state, start in zip(*(batch[c].to_pylist() for c in ("key", "text", "lo", "hi", "state", "start"))):
+                raw = text.encode("utf-8", "surrogatepass")
+                to = _range_of(np.array(start, np.int64).view(np.uint64), ranges).tolist()
+                for a, b, kind, part in zip(lo, hi, state, to):
+                    if kind & COMPARED:
+                        held.setdefault(part, []).append((key, a, raw[a : b + LENGTH]))
+                        size += b - a + LENGTH
+                if size >= RUN_BYTES:
+                    yield send()
+                    held, size = {}, 0
+        if held:
+            yield send()
 
     return rows
 
 
+def _passages(row: dict, rolling: RollingHash) -> np.ndarray:
+    """All passages in the texts around some anchors, sorted by fingerprint."""
+    size = np.array(row["size"])
+    first = np.cumsum(size) - size
+    count = size - LENGTH + 1
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(first, count) + within
+    rolling.load(np.frombuffer(row["around"], np.uint8))
+    found = np.empty(len(at), PASSAGE)
+    found["start"] = rolling.part(at, at + LENGTH)
+    found["doc"], found["lo"] = np.repeat(row["doc"], count), np.repeat(row["lo"], count) + within
+    return found[np.argsort(found["start"])]
+
+
 def _repeated_passages(table: pa.Table) -> pa.Table:
-    p = _levels(table, PASSAGE)
+    rolling = RollingHash()
+    p = merge_levels(_passages(row, rolling) for batch in table.to_batches(max_chunksize=1) for row in batch.to_pylist())
     same = p["start"][1:] == p["start"][:-1]
     p = p[np.append(same, False) | np.insert(same, 0, False)]
     p = p[np.lexsort((p["lo"], p["doc"]))]
-    return _by_document(p["doc"], {"at": p["lo"]})
+    # neighbouring passages of a text are told as one run
+    new = np.ones(len(p), bool)
+    new[1:] = (p["doc"][1:] != p["doc"][:-1]) | (p["lo"][1:] != p["lo"][:-1] + 1)
+    last = np.append(new[1:], True)[: len(p)]
+    return _by_document(p["doc"][new], {"from": p["lo"][new].astype(np.int32), "to": p["lo"][last].astype(np.int32)})
 
 
 def covered(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +250,7 @@ def _result_columns(rows: list) -> dict[str, pa.Array]:
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Results where all passages are known; the text goes on where some must be compared."""
-    for batch in batches:
+    for batch in in_slices(batches):
         results, texts = [], []
         for text, lo, hi, state in zip(*(batch[c].to_pylist() for c in ("text", "lo", "hi", "state"))):
             lo, hi, state = (np.array(v or [], np.int64) for v in (lo, hi, state))
@@ -220,25 +258,25 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results.append(_verdict(text.encode("utf-8", "surrogatepass"), lo[known], hi[known]) if known.all() else None)
             texts.append(text if (state & COMPARED).any() else None)
         yield pa.RecordBatch.from_pydict(
-            {"doc_id": batch["doc_id"], "key": batch["key"], "text": pa.array(texts, pa.string()), **{c: batch[c] for c in ("lo", "hi", "state")}, **_result_columns(results)}
+            {"doc_id": batch["doc_id"], "key": batch["key"], "text": pa.array(texts, pa.string()), **{c: batch[c] for c in ("lo", "hi", "state", "start")}, **_result_columns(results)}
         )
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         results = []
-        for text, lo, hi, state, at in zip(*(batch[c].to_pylist() for c in ("text", "lo", "hi", "state", "at"))):
+        for text, lo, hi, state, more_lo, more_hi in zip(*(batch[c].to_pylist() for c in ("text", "lo", "hi", "state", "from", "to"))):
             known = np.array(state) & REPEATED > 0
-            at = np.array(at or [], np.int64)
-            results.append(_verdict(text.encode("utf-8", "surrogatepass"), np.append(np.array(lo)[known], at), np.append(np.array(hi)[known], at)))
+            lo, hi = (np.append(np.array(a)[known], np.array(b or [], np.int64)) for a, b in ((lo, more_lo), (hi, more_hi)))
+            results.append(_verdict(text.encode("utf-8", "surrogatepass"), lo, hi))
         yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **_result_columns(results)})
 
 
-def _matched(rows: DataFrame, deal: Callable, find: Callable, columns: list[str]) -> DataFrame:
+def _matched(dealt: DataFrame, find: Callable, lists: str) -> DataFrame:
     """What ``find`` reports for each document, over all fingerprint ranges."""
-    lists = ", ".join(f"{c} array<int>" for c in columns)
-    found = rows.mapInArrow(deal, "range int, entries binary").groupBy("range").applyInArrow(find, f"key long, {lists}")
-    return staged(found.groupBy("key").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in columns]), "matches").withColumnRenamed("key", "match_key")
+    found = dealt.groupBy("range").applyInArrow(find, f"key long, {lists}")
+    columns = [F.flatten(F.collect_list(c)).alias(c) for c in found.columns[1:]]
+    return staged(found.groupBy(F.col("key").alias("match_key")).agg(*columns), "matches")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -255,14 +293,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(64, total // RANGE_BYTES)
-    shared = _matched(docs.select("key", "text"), _suffix_rows(ranges), _shared_suffixes, ["lo", "hi", "state"])
-    marks = "key long, text string, lo array<int>, hi array<int>, state array<int>"
+    lists = "lo array<int>, hi array<int>, state array<int>, start array<long>"
+    shared = _matched(docs.select("key", "text").mapInArrow(_suffix_rows(ranges), "range int, entries binary"), _shared_suffixes, lists)
+    marks = f"key long, text string, {lists}"
     settled = staged(
-        docs.join(shared, docs.key == shared.match_key, "left").select("doc_id", "key", "text", "lo", "hi", "state").mapInArrow(_settle, f"doc_id long, {marks}, {_RESULT_SCHEMA}"),
+        docs.join(shared, docs.key == shared.match_key, "left").select("doc_id", "key", "text", "lo", "hi", "state", "start").mapInArrow(_settle, f"doc_id long, {marks}, {_RESULT_SCHEMA}"),
         "settled",
     )
-    compared = settled.where("text IS NOT NULL").select("key", "text", "lo", "hi", "state")
-    repeated = _matched(compared, _passage_rows(ranges), _repeated_passages, ["at"])
-    unsettled = settled.where("n_bytes IS NULL").join(repeated, settled.key == repeated.match_key, "left").select("doc_id", "text", "lo", "hi", "state", "at")
+    around = settled.where("text IS NOT NULL").mapInArrow(_around_rows(ranges), "range int, doc array<long>, lo array<int>, size array<int>, around binary")
+    repeated = _matched(around, _repeated_passages, "from array<int>, to array<int>")
+    unsettled = settled.where("n_bytes IS NULL").join(repeated, settled.key == repeated.match_key, "left").select("doc_id", "text", "lo", "hi", "state", "from", "to")
     results = [c.split()[0] for c in _RESULT_SCHEMA.split(", ")]
     return settled.where("n_bytes IS NOT NULL").select("doc_id", *results).union(unsettled.mapInArrow(_finish, f"doc_id long, {_RESULT_SCHEMA}"))
