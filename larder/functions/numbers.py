@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A number after trimming spaces: a decimal with optional sign, fraction and exponent,
 # or NaN / Infinity with an optional sign. Comma decimals, units and junk do not match.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 
 def parse_number(c: Column | str, strict: bool = False) -> Column:

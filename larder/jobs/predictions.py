@@ -14,7 +14,7 @@ from larder.operators.joins import broadcast_if_small
 from larder.operators import runs as R
 from larder.schema import FEATURES
 from larder.session import fresh_dir
-from larder.sources.store import Store
+from larder.sources.store import Store, path_exists
 from larder.sources.tables import read_table
 
 _VALID_START = (
@@ -188,18 +188,21 @@ DUPLICATE_PREDICTION_CODES_SQL = (
 
 def append_prediction_batches(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Check incoming batches in arrival order and append the accepted ones to the store's
-    predictions, one partition per run. The decisions are written first and the append is a
-    dynamic overwrite of exactly the accepted runs' partitions, so a rerun after a stop writes
-    the same partitions again instead of adding copies."""
+    predictions, one partition per run. Decisions are written before the append and kept: a
+    rerun after a stop decides only batches that have no decision yet, and writes the accepted
+    runs' partitions again instead of adding copies."""
     store = store or Store(spark, fresh_dir(spark, "store"), base=root)
     batches = read_table(spark, root, "prediction_batches")
     # parse every body once; the checks and the append read the parsed entries
     store.replace("batch_entries", P.batch_entries(batches))
     entries = store.read("batch_entries")
+    undecided = batches
+    if path_exists(spark, store.path("batch_outcomes")):
+        undecided = batches.join(store.read("batch_outcomes").select("batch_id"), "batch_id", "left_anti").select(batches.columns)
     outcomes = P.batch_outcomes(
-        batches, R.registered_runs(store.read("run_events")), store.read("predictions").select("run_id"), entries
+        undecided, R.registered_runs(store.read("run_events")), store.read("predictions").select("run_id"), entries
     )
-    store.replace("batch_outcomes", outcomes)
+    store.append("batch_outcomes", outcomes)
     decided = store.read("batch_outcomes")
     store.append("predictions", P.accepted_rows(batches, decided, entries), partition_by="run_id")
     return decided

@@ -33,6 +33,9 @@ from larder.schema import DEFAULT_SEED, FEATURES
 # summaries are joined with a shuffle.
 MAX_BROADCAST_GROUPS = 200_000
 
+# Rows of one K-Means input partition.
+LAYOUT_ROWS = 50_000
+
 
 def assemble(df: DataFrame, features=FEATURES, out: str = "features") -> DataFrame:
     """Pack the features into one ``array<double>`` column in list order."""
@@ -50,6 +53,14 @@ def scale(df: DataFrame, stds: Sequence[float], features=FEATURES, out: str = "s
     return df.withColumn(out, scaled_vector(features, stds))
 
 
+def stable_layout(df: DataFrame, vec: str) -> DataFrame:
+    """``df`` laid out by its own content: K-Means draws its first centres partition by partition,
+    so rows are dealt by a hash of their vector into a number of partitions that follows from their
+    count, and sorted there. The same rows then give the same model on any cluster."""
+    partitions = -(-df.count() // LAYOUT_ROWS) or 1
+    return df.repartition(partitions, F.xxhash64(vec)).sortWithinPartitions(vec)
+
+
 def fit_kmeans_model(
     df: DataFrame,
     k: int,
@@ -62,7 +73,7 @@ def fit_kmeans_model(
     """Fit K-Means on an array column (or on an existing vector column ``vector_col``). Returns
     the fitted model (on a vector column ``_v``), its centres in canonical order, and the
     canonical id of each of the model's raw ids."""
-    data = df.select(F.col(vector_col).alias("_v")) if vector_col else df.select(array_to_vector(F.col(vec)).alias("_v"))
+    data = df.select(F.col(vector_col).alias("_v")) if vector_col else stable_layout(df.select(vec), vec).select(array_to_vector(F.col(vec)).alias("_v"))
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v", distanceMeasure="euclidean"
     ).fit(data)
@@ -227,12 +238,7 @@ def sweep_k(
     if k_min < 2 or k_max <= k_min:
         raise InvalidInput(f"empty or invalid k range [{k_min}, {k_max})")
     ks = list(range(k_min, k_max))
-    data = scaled.select(array_to_vector(F.col(vec)).alias("_v"))
-    # the k fits run side by side, so more input partitions than cores only adds task overhead
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() > cores:
-        data = data.coalesce(cores)
-    data = data.persist()
+    data = stable_layout(scaled.select(vec), vec).select(array_to_vector(F.col(vec)).alias("_v")).persist()
     evaluator = ClusteringEvaluator(featuresCol="_v", predictionCol="_raw", distanceMeasure="squaredEuclidean")
 
     def fit_and_score(k: int):

@@ -103,7 +103,7 @@ def test_batch_append_rerun_adds_no_copies(spark, sf):
     again = append_prediction_batches(spark, sf, store=store).collect()
     assert store.read("predictions").count() == after
     assert after > before and len(accepted) >= 1
-    assert all(r["outcome"] != "accepted" for r in again)
+    assert sorted(again) == sorted(first)
 
 
 def test_export_writes_rows_and_cluster_sizes(spark, sf):
