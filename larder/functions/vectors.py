@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Centres compared in one compiled expression; its code grows with their number.
+MAX_UNROLLED = 64
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -49,12 +53,25 @@ def squared_distance(v: Column | str, centre: Sequence[float]) -> Column:
     return out
 
 
+def nearest(v: Column | str, centres: Column) -> Column:
+    """The nearest of an array of centres (``slot`` and ``vals``): a struct of its squared Euclidean
+    distance ``d`` and its ``slot``. Ties go to the lowest slot."""
+
+    def distance(c: Column) -> Column:
+        return squared_norm(F.zip_with(_col(v), c["vals"], lambda x, y: x - y))
+
+    return F.array_min(F.transform(centres, lambda c: F.struct(distance(c).alias("d"), c["slot"].alias("slot"))))
+
+
 def nearest_slot(v: Column | str, centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
     """Slot of the nearest centre by squared Euclidean distance, ties to the lowest slot.
 
-    ``centres`` is a short list of ``(slot, coordinates)`` literals, i.e. one fitted model, so
-    the whole comparison compiles into one codegen expression.
+    ``centres`` holds the ``(slot, coordinates)`` of one fitted model. Up to ``MAX_UNROLLED`` of them
+    compile into one expression; more are looked through as one array.
     """
+    if len(centres) > MAX_UNROLLED:
+        text = json.dumps([{"slot": int(s), "vals": [float(x) for x in c]} for s, c in centres])
+        return nearest(v, F.from_json(F.lit(text), "array<struct<slot: int, vals: array<double>>>"))["slot"]
     cands = [
         F.struct(squared_distance(v, c).alias("d"), F.lit(int(s)).alias("slot"))
         for s, c in sorted(centres, key=lambda sc: sc[0])

@@ -292,3 +292,29 @@ QUARANTINE_SUMMARY_SQL = (
     "FROM product_dump) SELECT q.step, c.country, count(*)::BIGINT AS rows FROM q JOIN c ON q.row_no = c.row_no "
     "GROUP BY ALL"
 )
+
+
+def export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a new export would add, change and remove in the stored feature table, by exact code, before
+    the table is replaced. Of several stored rows with one code the lowest product_id counts."""
+    new = cleaning.clean(_typed(spark, root)).select("code", F.struct(*FEATURES).alias("new"))
+    stored = read_table(spark, root, "feature_rows")
+    old = stored.groupBy("code").agg(F.min("product_id").alias("product_id"), F.min_by(F.struct(*FEATURES), "product_id").alias("old"))
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}")), F.lit(f)) for f in FEATURES]))
+    both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size("changed_features") > 0, "changed").otherwise("unchanged")
+    return (
+        new.join(old, "code", "full")
+        .withColumn("changed_features", F.when(both, differs).otherwise(F.array().cast("array<string>")))
+        .select("code", change.alias("change"), "changed_features", "product_id")
+    )
+
+
+EXPORT_CHANGES_SQL = (
+    f"WITH n AS ({CLEANED}), o AS (SELECT * FROM feature_rows QUALIFY row_number() OVER (PARTITION BY code ORDER BY product_id) = 1), "
+    "j AS (SELECT coalesce(n.code, o.code) AS code, n.code IS NULL AS gone, o.code IS NULL AS fresh, o.product_id, list_filter(["
+    + ", ".join(f"CASE WHEN n.{f} IS DISTINCT FROM o.{f} THEN '{f}' END" for f in FEATURES)
+    + "], lambda x: x IS NOT NULL) AS d FROM n FULL JOIN o ON n.code = o.code) "
+    "SELECT code, CASE WHEN fresh THEN 'added' WHEN gone THEN 'removed' WHEN len(d) > 0 THEN 'changed' ELSE 'unchanged' END AS change, "
+    "CASE WHEN fresh OR gone THEN []::VARCHAR[] ELSE d END AS changed_features, product_id FROM j"
+)

@@ -107,6 +107,8 @@ def run_label_crosstab(spark: SparkSession, root: str) -> DataFrame:
     preds = read_table(spark, root, "predictions")
     p = preds.select(F.col("run_id").alias("predict_run_id"), "code", F.col("cluster_id").alias("predict_cluster"))
     t = preds.select(F.col("run_id").alias("train_run_id"), "code", F.col("cluster_id").alias("train_cluster"))
+    # labels of runs that no predict run used never reach the join
+    t = t.join(broadcast_if_small(links.select("train_run_id").distinct()), "train_run_id", "left_semi")
     return (
         p.join(broadcast_if_small(links), "predict_run_id", "inner")
         .join(t, ["train_run_id", "code"], "inner")
@@ -229,22 +231,20 @@ SELECT batch_id, run_id, entries, coalesce(pre, CASE WHEN batch_id IN (SELECT ba
 
 
 def delete_runs_cascade(
-    spark: SparkSession, root: str, deleted_runs: list[int] | None = None, target: str | None = None
+    spark: SparkSession, root: str, deleted_runs: list[int] | None = None, store: Store | None = None
 ) -> DataFrame:
     """Delete runs (by default every run whose current status is FAILED) together with their
-    predictions, and predictions of runs the history does not know. The remaining predictions
-    are written partitioned by run_id to ``target`` (a fresh folder by default)."""
-    runs = R.current_runs(read_table(spark, root, "run_events"))
+    predictions, and predictions of runs the history does not know. Returns the predictions that
+    remain. Files of other runs are not touched."""
+    store = store or Store(spark, fresh_dir(spark, "store"), base=root)
+    runs = R.current_runs(store.read("run_events"))
     if deleted_runs is None:
         keep = runs.filter(F.col("status") != "FAILED").select("run_id")
     else:
         keep = runs.filter(~F.col("run_id").isin([int(r) for r in deleted_runs])).select("run_id")
-    remaining = read_table(spark, root, "predictions").join(broadcast_if_small(keep), "run_id", "left_semi")
-    target = target or fresh_dir(spark, "predictions")
-    remaining.write.mode("overwrite").partitionBy("run_id").parquet(target)
-    return spark.read.schema("run_id bigint, code string, cluster_id int").parquet(target).select(
-        "run_id", "code", "cluster_id"
-    )
+    known = runs.select("run_id").union(store.read("predictions").select("run_id")).distinct()
+    store.delete_runs(known.join(broadcast_if_small(keep), "run_id", "left_anti"))
+    return store.read("predictions").select("run_id", "code", "cluster_id")
 
 
 DELETE_RUNS_CASCADE_SQL = f"""

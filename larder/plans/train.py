@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.errors import InvalidInput
 from larder.operators import clustering as C
-from larder.operators.models import model_frame, save_model
+from larder.operators.models import model_frame, read_spark_models, save_model
 from larder.operators.predictions import complete_rows
 from larder.plans.runlog import finish_run, start_run
 from larder.schema import DEFAULT_K_MAX, DEFAULT_K_MIN, DEFAULT_SEED, FEATURES
@@ -80,3 +80,16 @@ def train(
     return run_id, labelled.select(
         "product_id", "code", "cluster_id", F.lit(k).alias("best_k"), F.lit(float(sil)).alias("silhouette")
     )
+
+
+def adopt_spark_models(store: Store, scaler_path: str, clustering_path: str) -> int:
+    """Take over a scaler and a clustering that another Spark program saved, trained on the features
+    in vector order: they are recorded as a successful train run, whose id ``predict`` can score with."""
+    scale, centres = read_spark_models(scaler_path, clustering_path)
+    if len(scale) != len(FEATURES) or len(centres[0]) != len(FEATURES):
+        raise InvalidInput(f"the models need {len(FEATURES)} features")
+    run_id = start_run(store, "train", None, scaler_path)
+    store.append("fitted_models", model_frame(store.spark, run_id, scale, centres), partition_by="run_id")
+    params = {"features": list(FEATURES), "model_path": clustering_path}
+    finish_run(store, run_id, "SUCCESS", best_k=len(centres), params=params)
+    return run_id

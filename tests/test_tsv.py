@@ -33,7 +33,7 @@ def test_read_tsv_permissive(spark, tmp_path):
     assert rows["0003"]["salt_100g"] == "0.1"
     assert rows["0004"]["product_name"] is None
     assert rows["0005"]["product_name"] == "Quoted\tname" and rows["0005"]["energy-kcal_100g"] == "250"
-    assert all(isinstance(r["row_no"], int) for r in rows.values())
+    assert sorted(rows, key=lambda c: rows[c]["row_no"]) == [f"000{i}" for i in range(1, 8)]
     assert len({r["row_no"] for r in rows.values()}) == 7
 
 
@@ -45,3 +45,15 @@ def test_preprocess_from_text(spark, tmp_path):
     assert "0001" in codes and "0003" in codes and "0004" in codes and "0005" in codes
     assert "0002" not in codes and "0007" not in codes
     assert [r["product_id"] for r in out.orderBy("code").collect()] == list(range(1, len(codes) + 1))
+
+
+def test_the_first_file_wins_whatever_its_size(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    rest = "\t99\t14\t0\t0\t0\t0"
+    filler = [f"x{i}\tFiller\t10{rest}" for i in range(5000)]
+    (folder / "a.tsv").write_text("\n".join([HEADER, f"1\tOil\t111{rest}"]) + "\n")
+    (folder / "b.tsv").write_text("\n".join([HEADER, f"1\tOil\t222{rest}", *filler]) + "\n")
+    store = Store(spark, fresh_dir(spark, "tsv_store"))
+    out = preprocess(read_tsv(spark, str(folder)), store, max_rows=10_000)
+    assert out.filter("code = '1'").first()["energy_kcal_100g"] == 111
