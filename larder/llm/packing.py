@@ -18,15 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from larder.llm.staging import in_slices
+
 #: Token that ends every document.
 END = 1
 #: Costs in padding tokens: a sequence, a cut at a sentence end, a cut within a sentence.
 SEQUENCE_COST, SENTENCE_COST, WORD_COST = 8, 1, 8
 #: Longest stretch without a place to cut.
 STRIDE = 64
-#: Tokens cut at a time by one task, and words it remembers.
+#: Tokens cut at a time by one task, and new words between which it forgets those not used again.
 STREAM_TOKENS = 1 << 20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> list[str]:
@@ -41,20 +43,26 @@ class WordCoder(dict):
     """Token ids, as little-endian 32-bit numbers, of words between white space.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    words in order. Plain words skip the tokenizer's normalising and splitting.
+    words in order. Plain words skip the tokenizer's normalising and splitting. Ids of recent words are
+    remembered, in two generations: only words used again outlive the next one.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
+        if word in self.older:
+            self[word] = self.older[word]
+            return self[word]
         core = word[:-1] if word[-1] in ".," else word
         if core.isalpha() and max(core) < "Ā":
             plain = core.lower()
@@ -190,7 +198,7 @@ def _piece_rows(definition: str, length: int):
             held, waiting = rest, len(ids) // 4 - stop
 
         end = np.array([END], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = coder.encode(text or "") + end
                 held.append((doc_id, 0, ids, len(ids) // 4))
