@@ -58,7 +58,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials in each document, and whether they stay with one source."""
+    """Credentials in each document, and whether they look live or are widely copied examples."""
     return find_secrets(read_table(spark, root, "documents")).drop("live", "text_key")
 
 

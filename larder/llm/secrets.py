@@ -1,9 +1,9 @@
 """Secret scans with corpus-wide ownership frequency.
 
-Patterns propose credentials. One seen under many owners is an example that people copy from
-documentation; one that stays with a single owner looks live. Loose patterns would flag far too
-much on their own, so their finds are only reported when they stay with one owner. Everything is
-built from Spark SQL functions.
+Patterns propose credentials. One that many owners use in many texts is an example that people
+copy from documentation; one that a few owners share, or that only travels with copies of a text,
+looks live. Loose patterns would flag far too much on their own, so their finds are only reported
+when they look live. Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "opaque": (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", 0, 20),
 }
-#: A find of this kind needs lower case, upper case and digits, and a single owner.
+#: A find of this kind needs lower case, upper case and digits, and must look live.
 LOOSE = "opaque"
+#: A credential is a copied example when it has spread beyond both; a leaked one seldom does.
+MAX_OWNERS = 10
+MAX_REPOSITORIES = 20
 _BASE = [k for k in KINDS if k != LOOSE]
 
 
@@ -56,16 +59,19 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Credentials in every text, and who else has them.
 
     Returns one row per row of ``docs``: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
     finds of the strict kinds; ``base_sha256``, a digest of their list ``kind:start:end``, ordered
-    by start and kind; ``spans``, the list with loose finds that stay with ``max_owners`` owners;
-    ``n_live`` and ``n_copied``, the reported finds whose credential stays with so few owners or
-    has spread further; ``live``, the live ones as (start, end); ``repositories``, the
-    most repositories that hold any one of its credentials (0 without finds); and ``text_key``, a
-    hash of the text.
+    by start and kind; ``spans``, the list with loose finds that look live; ``n_live`` and
+    ``n_copied``, the reported finds whose credential looks live or is a copied example; ``live``,
+    the live ones as (start, end); ``repositories``, the most repositories that hold any one of its
+    credentials (0 without finds); and ``text_key``, a hash of the text.
+
+    A credential is copied when more than ``max_owners`` owners and more than ``max_repositories``
+    repositories have it. Both are counted over distinct texts: copies of a text count once, for the
+    first of their owners.
 
     ``docs`` needs ``doc_id``, ``text`` and the owner and repository columns. A null text has no
     finds, a null owner counts as one owner. Repeated rows are reported each; they are the same
@@ -78,10 +84,12 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         text.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", "text_key", F.sort_array(F.concat(*[_matches("text", k) for k in KINDS])).alias("found")),
         "secret_candidates",
     )
-    uses = staged(scanned.where("size(found) > 0").select("row", "owner", "repository", F.explode("found").alias("span")), "secret_uses")
+    uses = staged(scanned.where("size(found) > 0").select("row", "owner", "repository", "text_key", F.explode("found").alias("span")), "secret_uses")
     spread = staged(
-        uses.groupBy(F.col("span.hash").alias("hash"), "owner", "repository")
-        .agg(F.count("*").alias("n"))
+        uses.groupBy(F.col("span.hash").alias("hash"), "text_key")
+        .agg(F.min(F.struct("owner", "repository")).alias("home"))
+        .select("hash", "home.owner", "home.repository")
+        .distinct()
         .groupBy("hash", "owner")
         .agg(F.count("*").alias("repositories"))
         .groupBy("hash")
@@ -89,9 +97,10 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         "secret_spread",
     )
     loose = list(KINDS).index(LOOSE)
+    is_live = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
     judged = (
         uses.join(spread, uses.span.hash == spread.hash)
-        .select("row", "span", "repositories", (F.col("owners") <= max_owners).alias("is_live"))
+        .select("row", "span", "repositories", is_live.alias("is_live"))
         .where((F.col("span.kind") != loose) | F.col("is_live"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "is_live"))).alias("reported"), F.max("repositories").alias("repositories"))

@@ -81,12 +81,25 @@ def test_secrets_by_owner(spark):
     # credentials made up for the test
     live, shared = "Zx9kQ2mW7pLr4TnB8vYc", "token = abcdefghijklmnop"
     data = [(1, f"é {live} end", "a", "x"), (2, shared, "a", "x"), (3, shared, "b", "x"), (4, None, None, None)]
-    docs = spark.createDataFrame(data, SCHEMA)
+    guides = [(100 + i, f"{shared} in guide {i}", f"s{i % 15}", "x") for i in range(30)]
+    docs = spark.createDataFrame(data + guides, SCHEMA)
     found = {r.doc_id: r for r in find_secrets(docs).collect()}
     assert found[1].spans == "opaque:2:22" and found[1].n_live == 1
     assert (found[2].n_assign, found[2].spans, found[2].n_copied) == (1, "assign:0:24", 1)
     assert found[4].spans == ""
-    assert {r.doc_id: r.text for r in redact_secrets(docs).collect()} == {1: "é [SECRET] end", 2: shared, 3: shared, 4: None}
+    assert {r.doc_id: r.text for r in redact_secrets(docs).collect()} == {1: "é [SECRET] end", 2: shared, 3: shared, 4: None} | {g[0]: g[1] for g in guides}
+
+
+def test_secrets_stay_live_until_widely_copied(spark):
+    # credentials made up for the test
+    leaked, opaque, mirrored = "password = abcdefghijklmnop", "Qx9kQ2mW7pLr4TnB8vYc", "secret = ponmlkjihgfedcba"
+    data = [(1, f"one {leaked}", "a", "x"), (2, f"two {leaked}", "b", "x"), (3, f"one {opaque}", "a", "x"), (4, f"two {opaque}", "b", "x")]
+    copies = [(100 + i, mirrored, f"s{i}", "x") for i in range(30)]
+    docs = spark.createDataFrame(data + copies, SCHEMA)
+    found = {r.doc_id: r for r in find_secrets(docs).collect()}
+    assert {(r.n_live, r.n_copied) for r in found.values()} == {(1, 0)}
+    assert found[4].spans == "opaque:4:24" and found[2].repositories == 2 and found[100].repositories == 1
+    assert {r.text for r in redact_secrets(docs).collect()} == {"one [SECRET]", "two [SECRET]", "[SECRET]"}
 
 
 def test_personal_data_checks():
