@@ -124,8 +124,9 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 def _tile_product(percent: int):
-    def product(table: pa.Table) -> pa.Table:
+    def product(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """Overlap counts of every pair of the tile, row by row; linked sets are united."""
+        _, lo, hi = (k.as_py() for k in key)
         rep, size, copies, part = (table[c].to_numpy() for c in ("rep", "n_shingles", "copies", "part"))
         lists = table["shingles"].combine_chunks()
         values, length = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
@@ -133,7 +134,7 @@ def _tile_product(percent: int):
         owner = np.repeat(np.arange(m), length)
         _, column, spread = np.unique(values, return_inverse=True, return_counts=True)
         postings, column_first = owner[np.argsort(column, kind="stable")], np.cumsum(spread) - spread
-        apart = part.min() != part.max()  # a tile of two parts tests only pairs across them
+        apart = lo != hi  # a tile of two parts tests only pairs across them, even when one is empty
         root, links = np.arange(m), np.zeros(m, np.int64)
 
         def find(i: int) -> int:

@@ -55,6 +55,15 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_links_count_once_however_a_cluster_is_dealt(spark, monkeypatch):
+    words = prose(4, 200).split()
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for tile in (2_000_000, 200):  # one part, and several of which some stay empty
+        monkeypatch.setattr("larder.llm.ngram_join.TILE_SHINGLES", tile)
+        assert {(r.component_id, r.n_links) for r in similar_documents(docs).collect()} == {(0, 5)}
+
+
 def test_repeated_passages_match_all_positions(docs, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     seen = Counter(t[k : k + LENGTH] for t in texts.values() for k in range(len(t) - LENGTH + 1))
