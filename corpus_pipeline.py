@@ -22,9 +22,24 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id."""
-    spare = staged(similar_documents(docs).where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct(), "spare")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate class: the one with the smallest id, then the smallest
+    hash of its text.
+
+    Texts that share an id are judged each, and of rows with the same id and text one stays.
+    Documents without an id all stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    named = docs.where("doc_id IS NOT NULL")
+    found = similar_documents(named.select(key.alias("doc_id"), "text"))
+    classes = found.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("class_id"), F.count("*").alias("n"))
+    members = staged(classes.join(named.select("doc_id", key.alias("key")).distinct(), "key"), "class_members")
+    firsts = staged(members.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.sum("n").alias("rows")).where("rows > 1").drop("rows"), "class_firsts")
+    is_first = F.struct("doc_id", "key") == F.col("first")
+    settled = members.join(firsts, "class_id").where(~is_first | (F.col("n") > 1))
+    settled = staged(settled.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), is_first.alias("_first")), "settled")
+    same = (F.col("doc_id") == F.col("_id")) & (key == F.col("_key"))
+    repeated = docs.join(settled.where("_first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(settled, same, "left_anti").union(repeated)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each
 from larder.llm.decontamination import contamination, decontaminate
 from larder.llm.ngram_join import similar_documents
 from larder.llm.personal_data import find_in_text, luhn, mod_97
@@ -64,6 +65,14 @@ def test_links_count_once_however_a_cluster_is_dealt(spark, monkeypatch):
         assert {(r.component_id, r.n_links) for r in similar_documents(docs).collect()} == {(0, 5)}
 
 
+def test_one_of_each_class_stays_under_repeated_ids(spark):
+    base, own = prose(5, 120), prose(6, 80)
+    near = base + " more"
+    data = [(1, base), (1, base), (2, near), (2, own), (3, base), (4, None), (4, None), (None, base)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(data, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, base), (2, own), (4, None), (None, base)])
+
+
 def test_repeated_passages_match_all_positions(docs, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     seen = Counter(t[k : k + LENGTH] for t in texts.values() for k in range(len(t) - LENGTH + 1))
