@@ -17,6 +17,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Length of an account number by country code.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Kinds in report order, each with its score before context. The first four are always reported.
@@ -71,6 +82,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, cut to their country's length where words or numbers follow."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        places = [i for i in range(start, end) if text[i] != " "]
+        length = _IBAN_LENGTHS.get(m[0][:2], len(places))
+        if length <= len(places):
+            end = places[length - 1] + 1
+        whole = length <= len(places) and (end == m.end() or text[end] == " ")
+        if whole and mod_97(text[start:end].replace(" ", "")):
+            yield start, end
+        else:
+            end = start + 4  # another number may start within this match
+        m = _IBAN.search(text, end)
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for span in _emails(text):
         yield "email", *span
@@ -84,9 +112,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for span in _accounts(text):
+        yield "iban", *span
     for m in _ID_NUMBER.finditer(text):
         yield "id_number", *m.span()
 

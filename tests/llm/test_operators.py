@@ -128,6 +128,13 @@ def test_personal_data_checks():
     assert [(f.kind, f.start, f.end) for f in found] == [(0, 5, 12), (1, 25, 32), (4, 50, 77)]
 
 
+def test_account_numbers_end_at_their_length():
+    # account numbers from public examples, in text made up for the test
+    spanish, german = "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"
+    for text, expected in ((f"{spanish} EUR", [spanish]), (f"{spanish} {german} 12", [spanish, german]), (f"AB12 CDEF {german}", [german]), (f"{spanish}7", [])):
+        assert [text[f.start : f.end] for f in find_in_text(text) if f.kind == 4] == expected
+
+
 def test_top_k_breaks_ties_by_id(spark):
     data = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 5.0]), (3, [0.5, 0.0]), (4, None), (5, [float("nan"), 1.0]), (6, [None, 1.0])]
     vectors = integer_weights(spark.createDataFrame(data, "vec_id long, embedding array<float>"))
