@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.decontamination import contamination
+from larder.llm.fill_in_middle import move_middles, store_frames, with_digests
 from larder.llm.ngram_join import similar_documents
 from larder.llm.packing import pack_documents
 from larder.llm.personal_data import find_personal_data
@@ -80,3 +81,8 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for each document, learnt from two thirds of the labels."""
     return judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels").select("doc_id", F.col("quality")))
+
+
+def moved_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Each document as a fill-in-the-middle training text, by its hash and that of its restored original."""
+    return with_digests(move_middles(store_frames(read_table(spark, root, "documents"))))
