@@ -25,6 +25,7 @@ from larder.jobs.sqlparts import (
     num,
 )
 from larder.operators import cleaning
+from larder.plans.preprocess import has_infinite
 from larder.schema import FEATURES, MACRO_PARTS, MACRO_SUM_BOUND
 from larder.session import fresh_dir
 from larder.sources.tables import read_table
@@ -296,8 +297,9 @@ QUARANTINE_SUMMARY_SQL = (
 
 def export_changes(spark: SparkSession, root: str) -> DataFrame:
     """What a new export would add, change and remove in the stored feature table, by exact code, before
-    the table is replaced. Of several stored rows with one code the lowest product_id counts."""
-    new = cleaning.clean(_typed(spark, root)).select("code", F.struct(*FEATURES).alias("new"))
+    the table is replaced. Of several stored rows with one code the lowest product_id counts. Products
+    with an infinite feature don't enter the table, so they count as missing from the export."""
+    new = cleaning.clean(_typed(spark, root)).where(~has_infinite()).select("code", F.struct(*FEATURES).alias("new"))
     stored = read_table(spark, root, "feature_rows")
     old = stored.groupBy("code").agg(F.min("product_id").alias("product_id"), F.min_by(F.struct(*FEATURES), "product_id").alias("old"))
     differs = F.array_compact(F.array(*[F.when(~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}")), F.lit(f)) for f in FEATURES]))
@@ -311,7 +313,7 @@ def export_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 EXPORT_CHANGES_SQL = (
-    f"WITH n AS ({CLEANED}), o AS (SELECT * FROM feature_rows QUALIFY row_number() OVER (PARTITION BY code ORDER BY product_id) = 1), "
+    f"WITH n AS (SELECT * FROM ({CLEANED}) AS c WHERE NOT ({' OR '.join(f'isinf({f})' for f in FEATURES)})), o AS (SELECT * FROM feature_rows QUALIFY row_number() OVER (PARTITION BY code ORDER BY product_id) = 1), "
     "j AS (SELECT coalesce(n.code, o.code) AS code, n.code IS NULL AS gone, o.code IS NULL AS fresh, o.product_id, list_filter(["
     + ", ".join(f"CASE WHEN n.{f} IS DISTINCT FROM o.{f} THEN '{f}' END" for f in FEATURES)
     + "], lambda x: x IS NOT NULL) AS d FROM n FULL JOIN o ON n.code = o.code) "

@@ -14,7 +14,8 @@ from larder.operators.joins import broadcast_if_small
 from larder.operators import runs as R
 from larder.schema import FEATURES
 from larder.session import fresh_dir
-from larder.sources.store import Store, path_exists
+from larder.sources.folders import path_exists, replace_folder
+from larder.sources.store import Store
 from larder.sources.tables import read_table
 
 _VALID_START = (
@@ -196,8 +197,7 @@ def append_prediction_batches(spark: SparkSession, root: str, store: Store | Non
     store = store or Store(spark, fresh_dir(spark, "store"), base=root)
     batches = read_table(spark, root, "prediction_batches")
     # parse every body once; the checks and the append read the parsed entries
-    store.replace("batch_entries", P.batch_entries(batches))
-    entries = store.read("batch_entries")
+    entries = store.stage("batch_entries", P.batch_entries(batches))
     undecided = batches
     if path_exists(spark, store.path("batch_outcomes")):
         undecided = batches.join(store.read("batch_outcomes").select("batch_id"), "batch_id", "left_anti").select(batches.columns)
@@ -263,7 +263,7 @@ def export_run_predictions(spark: SparkSession, root: str, run_id: int = 5, targ
     feats = read_table(spark, root, "feature_rows")
     target = target or fresh_dir(spark, "export")
     out = export_predictions(preds, feats, run_id, target)
-    cluster_report(out).coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}_cluster_sizes")
+    replace_folder(cluster_report(out).coalesce(1), f"{target.rstrip('/')}_cluster_sizes")
     return out
 
 

@@ -69,12 +69,10 @@ def preprocess(
         raw = raw.withColumn(order_by, F.monotonically_increasing_id())
 
     typed = cleaning.project_features(raw, key=key, keep=[order_by])
-    store.replace("staged_products", typed)
-    staged = store.read("staged_products")
+    staged = store.stage("staged_products", typed)
 
     deduped = cleaning.dedup_typed(staged, key, order_by).withColumn("fail_pos", cleaning.rule_position())
-    store.replace("deduped_products", deduped)
-    tagged = store.read("deduped_products")
+    tagged = store.stage("deduped_products", deduped)
 
     counts = cleaning.counts_after_dedup(tagged, staged)
     report = report_columns(counts, caps)
@@ -85,8 +83,7 @@ def preprocess(
 
     cleaned = tagged.filter(F.col("fail_pos") == len(CLEANING_STEPS)).drop("fail_pos")
     if budget["target_rows"] < budget["total_rows"]:
-        store.replace("sampled_products", hash_sample(cleaned, int(budget["target_rows"]), key, seed))
-        sampled = store.read("sampled_products")
+        sampled = store.stage("sampled_products", hash_sample(cleaned, int(budget["target_rows"]), key, seed))
     else:
         # nothing to cut: every survivor is kept, read straight from the stored survivors
         sampled = cleaned

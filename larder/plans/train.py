@@ -45,8 +45,7 @@ def train(
         rows = complete_rows(store.read("feature_rows")).select("product_id", "code", *FEATURES)
         stds = C.fit_scaler(rows)
         scaled = C.scale(rows, stds).select("product_id", "code", "scaled")
-        store.replace(f"scaled/run_{run_id}", scaled)
-        scaled = store.read(f"scaled/run_{run_id}")
+        scaled = store.stage(f"scaled/run_{run_id}", scaled)
         rows_in = scaled.count()
         if rows_in == 0:
             raise InvalidInput("the feature table has no complete row")
@@ -60,8 +59,7 @@ def train(
         store.append("fitted_models", model_frame(spark, run_id, stds, centres), partition_by="run_id")
 
         labelled = C.assign(scaled, centres).select("product_id", "code", "cluster_id")
-        store.replace(f"train_output/run_{run_id}", labelled)
-        labelled = store.read(f"train_output/run_{run_id}")
+        labelled = store.stage(f"train_output/run_{run_id}", labelled)
         preds = one_per_code(labelled).select(F.lit(run_id).cast("bigint").alias("run_id"), "code", "cluster_id")
         store.append("predictions", preds, partition_by="run_id")
 

@@ -7,10 +7,12 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from larder.functions.numbers import NUMBER_PATTERN, parse_number
+from larder.functions.numbers import parse_number
 from larder.operators import cleaning
 from larder.schema import FEATURES
 
+# a decimal with optional sign, fraction and exponent, or NaN or Infinity with an optional sign
+NUMBER = r"[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)"
 PIECES = ["0", "1", "9", "42", ".", "e", "E", "+", "-", " ", ",", "NaN", "Infinity", "inf", "x", "d", "\t", "<"]
 
 
@@ -18,7 +20,7 @@ def expected(text):
     if text is None:
         return None
     t = text.strip(" ")
-    if not re.fullmatch(NUMBER_PATTERN, t):
+    if not re.fullmatch(NUMBER, t, re.ASCII):
         return None
     return float(t)
 
