@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from larder.errors import InvalidInput
 from larder.functions.vectors import dot, nearest_slot, scaled_vector, squared_norm
+from larder.operators.scoring import silhouette_of_many
 from larder.schema import DEFAULT_SEED, FEATURES
 
-# Largest number of groups whose cluster summaries are broadcast to every point; beyond it the
-# summaries are joined with a shuffle.
-MAX_BROADCAST_GROUPS = 200_000
+# Most labels of one clustering whose summaries every row looks through as one array; more are taken in
+# blocks. Summaries of many groups are broadcast up to a number of values, beyond it they are shuffled.
+MAX_BROADCAST_SUMMARIES = 10_000
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 # Rows of one K-Means input partition.
 LAYOUT_ROWS = 50_000
@@ -162,7 +164,8 @@ def silhouette(
     For a row in cluster A: a = mean distance to the other rows of A, b = least mean distance to
     the rows of another cluster, s = (b - a) / max(a, b); s = 0 for a one-row cluster or when
     a = b = 0. Returns the group columns plus ``rows``, ``clusters`` and ``silhouette`` (null
-    when a group has fewer than two clusters).
+    when a group has fewer than two clusters). There may be any number of groups, and of labels without
+    groups; one group should not have more than some thousands.
     """
     group = list(group)
     d = dims or _dims(points, vec)
@@ -174,6 +177,9 @@ def silhouette(
         F.sum("_xx").alias("syy"),
         *[F.sum(F.col("_v")[i]).alias(f"_s{i}") for i in range(d)],
     )
+    n_labels = stats.count()
+    if not group and n_labels > MAX_BROADCAST_SUMMARIES:
+        return silhouette_of_many(pts, stats, n_labels, d)
     summaries = stats.groupBy(*group).agg(
         F.collect_list(
             F.struct(
@@ -185,8 +191,7 @@ def silhouette(
         ).alias("_cs")
     )
     if group:
-        n_groups = summaries.count()
-        right = F.broadcast(summaries) if n_groups <= MAX_BROADCAST_GROUPS else summaries
+        right = F.broadcast(summaries) if n_labels * (d + 2) <= MAX_BROADCAST_NUMBERS else summaries
         joined = pts.join(right, on=group, how="inner")
     else:
         # a single summary row: broadcast, so the points are never shuffled
