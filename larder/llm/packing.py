@@ -25,7 +25,7 @@ END = 1
 #: Costs in padding tokens: a sequence, a cut at a sentence end, a cut within a sentence.
 SEQUENCE_COST, SENTENCE_COST, WORD_COST = 8, 1, 8
 #: Longest stretch without a place to cut.
-STRIDE = 64
+STRIDE = 256
 #: Tokens cut at a time by one task, and new words between which it forgets those not used again.
 STREAM_TOKENS = 1 << 20
 REMEMBERED_WORDS = 250_000
