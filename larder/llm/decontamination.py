@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.rows import change_rows, drop_rows
 from larder.llm.staging import staged
 
 WINDOW = 13
@@ -71,7 +72,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a
     window), ``n_items`` (items with an occurring window), ``items_sha256`` (their ids sorted as
     strings and joined with commas), ``contaminated`` (hits make up a twentieth of the words or
-    more) and ``hit_words``, the numbers of the hit words from 0.
+    more), ``hit_words``, the numbers of the hit words from 0, and ``text_key``, a hash of the text.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
     columns are ignored. A null text has no words, so no hits. Repeated documents are judged row
@@ -112,6 +113,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sha2(F.array_join("named", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
         "hit_words",
+        "text_key",
     )
 
 
@@ -120,17 +122,20 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
 
     ``remove="documents"`` drops contaminated documents and leaves the others as they are.
     ``remove="spans"`` keeps every document and cuts the hit words, with the gaps after them.
-    Documents are told apart by ``doc_id``; of rows repeated under one id, all go if one must.
+    Each text is judged by itself, also if rows share a ``doc_id`` or have none.
     """
     report = contamination(docs, benchmark).where("n_hit > 0")
     if remove == "documents":
-        bad = staged(report.where("contaminated").select("doc_id").distinct(), "contaminated")
-        return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+        return drop_rows(docs, report.where("contaminated"))
     if remove != "spans":
         raise ValueError("remove is 'documents' or 'spans'")
-    cuts = staged(report.groupBy("doc_id").agg(F.flatten(F.collect_set("hit_words")).alias("_cut")), "hit_spans")
-    pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}(?:{_GAPS})?"), F.lit(0))
-    left = F.filter(pieces, lambda _, i: ~F.array_contains("_cut", i))
-    lead = F.regexp_extract("text", f"^{_GAPS}", 0)
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(left, "")))
-    return docs.join(cuts, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    pieces = F.regexp_extract_all("row.text", F.lit(f"{_WORD}(?:{_GAPS})?"), F.lit(0))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "hit_words")
+    kept = F.array_join(F.transform(numbers, lambda i: F.get("pieces", i)), "")
+    left = F.concat(F.regexp_extract("row.text", f"^{_GAPS}", 0), kept)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("pieces", F.when(F.col("listed"), pieces))
+        return rows.select(F.col("row").withField("text", F.when(F.col("listed"), left).otherwise(F.col("row.text"))).alias("row"))
+
+    return change_rows(docs, report.dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", "hit_words"), cut)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.staging import staged
+from larder.llm.rows import text_key
+from larder.llm.staging import in_slices, staged
 
 STATISTICS = (
     "log_chars", "log_words", "word_length", "distinct_words", "top_word", "repeated_words", "sentence_words", "distinct_lines",
@@ -61,14 +62,15 @@ def text_statistics(text: str | None) -> list[float]:
 
 
 def _statistics_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = [text_statistics(t) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "statistics"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "text_key", "statistics"])
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``statistics`` of every row of ``docs``."""
-    return docs.selectExpr("CAST(doc_id AS LONG) doc_id", "text").mapInArrow(_statistics_rows, "doc_id long, statistics array<double>")
+    """``doc_id``, ``text_key`` (a hash of the text) and ``statistics`` of every row of ``docs``."""
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
+    return columns.mapInArrow(_statistics_rows, "doc_id long, text_key long, statistics array<double>")
 
 
 def is_held_out(doc_id: str | Column) -> Column:
@@ -187,22 +189,22 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better text) of every row of ``statistics``."""
+    """``doc_id``, ``text_key`` and ``score`` (0 to 1, higher is better text) of every row of ``statistics``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.scores(_matrix(batch["statistics"])))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(model.scores(_matrix(batch["statistics"])))], ["doc_id", "text_key", "score"])
 
-    return statistics.mapInArrow(rows, "doc_id long, score double")
+    return statistics.mapInArrow(rows, "doc_id long, text_key long, score double")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores every document after learning from the labels that are not held out.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from
-    a score of 0.5). Only the text is used. Null and empty texts are scored like a text without words;
+    Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``score``, ``predicted`` (1 from a
+    score of 0.5) and ``text_key``, a hash of the text. Only the text is used. Null and empty texts are scored like a text without words;
     rows without an id are scored too. Without usable labels every score is 0.5.
     """
     statistics = staged(document_statistics(docs), "statistics")
     model = fit_quality_model(statistics, labels.where(~is_held_out("doc_id")))
-    return score_quality(statistics, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return score_quality(statistics, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_key")

@@ -44,7 +44,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark items."""
-    return contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("hit_words")
+    return contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("hit_words", "text_key")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.rows import change_rows
 from larder.llm.staging import staged
 
 #: Kinds in report order: pattern, group that holds the credential, and its least length.
@@ -125,15 +126,17 @@ def redact_secrets(docs: DataFrame, owner: str = "source", mark: str = "[SECRET]
     Widely copied examples and all other text stay. Rows repeated under one ``doc_id`` each lose
     the finds of their own text; a null text stays null.
     """
-    live = find_secrets(docs, owner).where("n_live > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("live").alias("_live"))
-    live = staged(live.dropDuplicates(["_id", "_key"]), "live_secrets")
-    found = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    live = find_secrets(docs, owner).where("n_live > 0").select("doc_id", "text_key", "live").dropDuplicates(["doc_id", "text_key"])
     # overlapping finds share one mark
     text = F.expr(
-        f"""aggregate(_live, named_struct('at', 0, 'out', ''),
+        f"""aggregate(live, named_struct('at', 0, 'out', ''),
             (acc, s) -> named_struct(
                 'at', greatest(acc.at, s.end),
-                'out', IF(s.start < acc.at, acc.out, concat(acc.out, substring(text, acc.at + 1, s.start - acc.at), '{mark}'))),
-            acc -> concat(acc.out, substring(text, acc.at + 1)))"""
+                'out', IF(s.start < acc.at, acc.out, concat(acc.out, substring(row.text, acc.at + 1, s.start - acc.at), '{mark}'))),
+            acc -> concat(acc.out, substring(row.text, acc.at + 1)))"""
     )
-    return found.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(text)).select(docs.columns)
+
+    def redact(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("row").withField("text", F.when(F.col("listed"), text).otherwise(F.col("row.text"))).alias("row"))
+
+    return change_rows(docs, live, redact)
