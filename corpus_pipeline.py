@@ -10,15 +10,15 @@ from larder.llm.ngram_join import similar_documents
 from larder.llm.packing import pack_documents
 from larder.llm.quality_model import judge_quality
 from larder.llm.queries import tokenizer_file
+from larder.llm.rows import change_rows, drop_rows, text_key
 from larder.llm.secrets import redact_secrets
 from larder.llm.staging import staged
 from larder.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    poor = staged(judge_quality(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0").select("doc_id").distinct(), "poor")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """Documents that the quality classifier accepts, each judged by its own text."""
+    return drop_rows(docs, judge_quality(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,18 +28,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that share an id are judged each, and of rows with the same id and text one stays.
     Documents without an id all stay.
     """
-    key = F.xxhash64("doc_id", "text")
+    row = F.xxhash64("doc_id", "text")
     named = docs.where("doc_id IS NOT NULL")
-    found = similar_documents(named.select(key.alias("doc_id"), "text"))
+    found = similar_documents(named.select(row.alias("doc_id"), "text"))
     classes = found.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("class_id"), F.count("*").alias("n"))
-    members = staged(classes.join(named.select("doc_id", key.alias("key")).distinct(), "key"), "class_members")
+    names = named.select("doc_id", text_key().alias("text_key"), row.alias("key")).distinct()
+    members = staged(classes.join(names, "key"), "class_members")
     firsts = staged(members.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.sum("n").alias("rows")).where("rows > 1").drop("rows"), "class_firsts")
     is_first = F.struct("doc_id", "key") == F.col("first")
-    settled = members.join(firsts, "class_id").where(~is_first | (F.col("n") > 1))
-    settled = staged(settled.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), is_first.alias("_first")), "settled")
-    same = (F.col("doc_id") == F.col("_id")) & (key == F.col("_key"))
-    repeated = docs.join(settled.where("_first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(settled, same, "left_anti").union(repeated)
+    settled = members.join(firsts, "class_id").where(~is_first | (F.col("n") > 1)).select("doc_id", "text_key", is_first.alias("is_first"))
+
+    def one_row(rows: DataFrame) -> DataFrame:
+        repeated = rows.where("is_first").groupBy("doc_id", "text_key").agg(F.first("row").alias("row"))
+        return rows.where("listed IS NULL").select("row").union(repeated.select("row"))
+
+    return change_rows(docs, settled, one_row)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
