@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from larder.llm.staging import staged
 
-#: Rows of one block; a task holds the dense scores of QUERY_BLOCK x CANDIDATE_BLOCK pairs.
-QUERY_BLOCK = 512
+#: Rows of one block. Each candidate is sent once per query block, so these are large; a task holds the dense
+#: scores of SCORED_TOGETHER x CANDIDATE_BLOCK pairs at a time.
+QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 8192
+SCORED_TOGETHER = 512
 
 
 def _postings(ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
@@ -37,10 +39,11 @@ def _score_block(k: int):
     def score(table: pa.Table) -> pa.Table:
         asked = table["is_query"]
         queries, candidates = table.filter(asked), table.filter(pa.compute.invert(asked))
-        q_ids, q_terms = _postings(queries["vec_id"], queries["weights"])
         c_ids, c_terms = _postings(candidates["vec_id"], candidates["weights"])
         out: dict[str, list[np.ndarray]] = {"query_id": [], "vec_id": [], "score": []}
-        if len(q_ids) and len(c_ids):
+        for first in range(0, len(queries) if len(c_ids) else 0, SCORED_TOGETHER):
+            some = queries.slice(first, SCORED_TOGETHER)
+            q_ids, q_terms = _postings(some["vec_id"], some["weights"])
             scores = np.zeros((len(q_ids), len(c_ids)), np.int64)
             for term, (rows, weights) in q_terms.items():
                 if term in c_terms:
@@ -77,9 +80,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     Both tables have ``vec_id`` (long) and ``weights`` (array of long; a missing tail counts as 0).
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank by the smaller
     ``vec_id``. A query with fewer candidates gets all of them, with none no row. Rows repeated under
-    one id are expected to be copies and count once.
+    one id count once; if their weights differ, the list that sorts first counts.
     """
-    queries, candidates = (staged(t.select("vec_id", "weights").dropDuplicates(["vec_id"]), "weights") for t in (queries, candidates))
+    queries, candidates = (staged(t.groupBy("vec_id").agg(F.min("weights").alias("weights")), "weights") for t in (queries, candidates))
     q_blocks, c_blocks = (-(-t.count() // n) or 1 for t, n in ((queries, QUERY_BLOCK), (candidates, CANDIDATE_BLOCK)))
 
     def deal(rows: DataFrame, is_query: bool) -> DataFrame:
