@@ -7,6 +7,7 @@ likeness is the adjusted Rand index, which needs only the counts of each pair of
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from math import comb
 from multiprocessing.pool import ThreadPool
@@ -16,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from larder.functions.vectors import nearest_slot
+from larder.functions.vectors import nearest
 from larder.operators.clustering import fit_kmeans_model, stable_layout
 from larder.schema import DEFAULT_SEED
 
 #: Fits of one half with one k, from different starts; the one with the least cost counts.
-STARTS = 4
+STARTS = 3
 
 
 def adjusted_rand(pairs: dict[tuple[int, int], int]) -> float:
@@ -51,7 +52,7 @@ def half_fits(rows: DataFrame, half: Column, ks: list[int], vec: str = "scaled",
 
     def fit(task: tuple[int, int, int]):
         k, h, start = task
-        model, centres, _ = fit_kmeans_model(held[h], k, vec, seed + start, max_iter=50, vector_col="_v")
+        model, centres, _ = fit_kmeans_model(held[h], k, vec, seed + start, vector_col="_v")
         return (k, h), (-len(centres), model.summary.trainingCost, centres)
 
     try:
@@ -77,7 +78,9 @@ def k_agreement(rows: DataFrame, half: Column, ks: list[int], vec: str = "scaled
     pairs: dict[int, dict[tuple[int, int], int]] = {k: {} for k in ks}
 
     def label(k: int, h: int) -> Column:
-        return nearest_slot(vec, list(enumerate(fits[k, h]))) if fits[k, h] else F.lit(None).cast("int")
+        # looked through as an array: the centres of all fits would be too much code for one expression
+        centres = F.from_json(F.lit(json.dumps([{"slot": i, "vals": c} for i, c in enumerate(fits[k, h])])), "array<struct<slot: int, vals: array<double>>>")
+        return nearest(vec, centres)["slot"]
 
     labels = [F.struct(F.lit(k).alias("k"), label(k, 0).alias("label_0"), label(k, 1).alias("label_1")) for k in ks]
     for k, a, b, n in rows.select(F.inline(F.array(*labels))).groupBy("k", "label_0", "label_1").count().collect():
