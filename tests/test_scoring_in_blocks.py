@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from larder.jobs.saved_models import RANK_SAVED_MODELS_SQL, rank_saved_models
 from larder.operators import clustering, scoring
+from larder.schema import FEATURES
 from tests.compare import assert_same
 
 
@@ -44,3 +45,41 @@ def test_a_hundred_thousand_labels(spark):
 def test_models_rank_alike_in_any_blocks(spark, sf, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_NUMBERS", 200)
     assert_same(rank_saved_models(spark, sf), sf, RANK_SAVED_MODELS_SQL)
+
+
+def made_up_models(rng, count=12):
+    """Models of 1 to 4 centres; some have two equal centres or a feature without spread."""
+    models = []
+    for run_id in range(count):
+        centres = rng.integers(0, 9, (1 + run_id % 4, 7)).astype(float)
+        centres[-1] = centres[0] if run_id % 5 == 3 else centres[-1]
+        scale = rng.uniform(1, 3, 7)
+        scale[2] *= run_id % 3 > 0
+        models.append(scoring.SavedModel(run_id, scale, [2 * i for i in range(len(centres))], centres))
+    return models
+
+
+def labelled_alone(x, model):
+    """The definition, centre by centre: the distance of each row to its nearest centre, and its place."""
+    scaled = np.array([[v / s if s else 0.0 for v, s in zip(row, model.scale)] for row in x])
+    distance = np.sqrt(((scaled[:, None] - model.centres) ** 2).sum(2))
+    return scaled, distance.min(1), distance.argmin(1)
+
+
+def test_models_label_together_as_alone(spark):
+    rng = np.random.default_rng(5)
+    x, models = rng.integers(0, 20, (700, 7)).astype(float), made_up_models(rng)
+    rows = spark.createDataFrame(x.tolist(), FEATURES).coalesce(1)
+    got = {(r.run_id, r.cluster_id): r for r in scoring.cluster_sums(rows, models).collect()}
+    for model in models:
+        scaled, _, place = labelled_alone(x, model)
+        for i, slot in enumerate(model.slots):
+            inside = scaled[place == i]
+            assert list(got[model.run_id, slot][2:]) == pytest.approx([len(inside), (inside**2).sum(), *inside.sum(0)])
+
+
+def test_a_file_read_by_one_task_is_scored_by_many(spark):
+    rows = spark.range(1000).select(*[F.col("id").cast("double").alias(f) for f in FEATURES]).coalesce(1)
+    block = [scoring.SavedModel(1, np.ones(7), [0], np.zeros((1, 7)))]
+    plan = scoring.cluster_sums(rows, block)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" in plan
