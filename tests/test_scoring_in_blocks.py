@@ -83,3 +83,22 @@ def test_a_file_read_by_one_task_is_scored_by_many(spark):
     block = [scoring.SavedModel(1, np.ones(7), [0], np.zeros((1, 7)))]
     plan = scoring.cluster_sums(rows, block)._jdf.queryExecution().optimizedPlan().toString()
     assert "Repartition" in plan
+
+
+@pytest.mark.parametrize("numbers", [50, 1_000_000])
+def test_nearest_rows_of_each_centre(spark, monkeypatch, numbers):
+    monkeypatch.setattr(scoring, "BLOCK_NUMBERS", numbers)
+    rng = np.random.default_rng(6)
+    x, models = rng.integers(0, 6, (600, 7)).astype(float), made_up_models(rng)
+    x[7, 3] = np.inf
+    data = [(i, f"c{i}", *v) for i, v in enumerate(x.tolist())]
+    rows = spark.createDataFrame(data, ["id", "code", *FEATURES]).repartition(3)
+    got = {(r.run_id, r.cluster_id, r.position): (r.distance, r.id, r.code) for r in scoring.nearest_rows(rows, models, 4, "id").collect()}
+    expected = {}
+    for model in models:
+        _, distance, place = labelled_alone(x, model)
+        for i, slot in enumerate(model.slots):
+            best = sorted((distance[r], int(r), f"c{r}") for r in np.flatnonzero(place == i))[:4]
+            expected.update({(model.run_id, slot, n): row for n, row in enumerate(best, 1)})
+    assert {k: v[1:] for k, v in got.items()} == {k: v[1:] for k, v in expected.items()}
+    assert all(got[k][0] == pytest.approx(v[0]) for k, v in expected.items())
