@@ -1,8 +1,9 @@
 """Products labelled continuously while export rows arrive, in any order.
 
-The first export row of a code decides about it. Spark's state store keeps, per code, the lowest
-row number so far and that row's label, which is null when the row is not clean. So a lower row that
-arrives later replaces the label or takes it away, and a restart resumes from the checkpoint.
+The first export row of a code decides about it. Each micro-batch stores, per code, its lowest row number
+and that row's label, which is null when the row is not clean; the lowest of all stored rows counts. So a
+lower row that arrives later replaces the label or takes it away, a restart resumes from the checkpoint,
+and no other state has to be kept for the codes seen so far.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ LABEL_SCHEMA = "code string, row_no bigint, cluster_id int"
 
 def current_labels(spark: SparkSession, labels_dir: str) -> DataFrame:
     """The label of every clean product after the last finished micro-batch: code, row_no, cluster_id."""
-    return latest_updates(spark, labels_dir, "code", LABEL_SCHEMA).drop("batch_id").where("cluster_id IS NOT NULL")
+    return latest_updates(spark, labels_dir, "code", LABEL_SCHEMA, lowest="row_no").drop("batch_id").where("cluster_id IS NOT NULL")
 
 
 def label_export_stream(
@@ -44,10 +45,10 @@ def label_export_stream(
     typed = cast_features(stream.where(valid_key("code")))
     scaled = typed.select("row_no", "code", F.when(passes_rules() & ~has_infinite(), scaled_vector(FEATURES, scale)).alias("scaled"))
     labelled = scaled.select("row_no", "code", F.when(F.col("scaled").isNotNull(), nearest_slot("scaled", centres)).alias("cluster_id"))
-    first = labelled.groupBy("code").agg(F.min("row_no").alias("row_no"), F.min_by("cluster_id", "row_no").alias("cluster_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_updates(batch, batch_id, labels_dir, "code", LABEL_SCHEMA)
+        first = batch.groupBy("code").agg(F.min("row_no").alias("row_no"), F.min_by("cluster_id", "row_no").alias("cluster_id"))
+        store_updates(first, batch_id, labels_dir, "code", LABEL_SCHEMA, lowest="row_no")
 
-    run_available(first.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_available(labelled.writeStream.foreachBatch(apply), checkpoint)
     return current_labels(spark, labels_dir)
