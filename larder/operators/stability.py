@@ -10,16 +10,15 @@ from __future__ import annotations
 import json
 from collections import Counter
 from math import comb
-from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from larder.functions.vectors import nearest
 from larder.operators.clustering import fit_kmeans_model, stable_layout
 from larder.schema import DEFAULT_SEED
+from larder.side_by_side import run_side_by_side
 
 #: Fits of one half with one k, from different starts; the one with the least cost counts.
 STARTS = 3
@@ -57,8 +56,7 @@ def half_fits(rows: DataFrame, half: Column, ks: list[int], vec: str = "scaled",
 
     try:
         tasks = [(k, h, start) for k in ks for h in (0, 1) if (k, h) not in found for start in range(starts)]
-        with ThreadPool(8) as pool:
-            fits = pool.map(inheritable_thread_target(rows.sparkSession)(fit), tasks)
+        fits = run_side_by_side(rows.sparkSession, fit, tasks, 8)
     finally:
         for part in held:
             part.unpersist()
